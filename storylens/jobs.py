@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens import session
-from storylens.operators import analytics, approx, rollup
+from storylens.operators import (analytics, approx, ingest, landing_audit, load, quality, rollup,
+                                 transform)
+from storylens.sources import landing as landing_src
+from storylens.sources import storage
+from storylens.schemas import PROCESSED, QUALITY_REPORT, STORY_COLUMNS
 from storylens.tables import read_table
 
 
@@ -191,3 +195,252 @@ def approx_daily_unique_authors(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_domains(spark: SparkSession, root: str) -> DataFrame:
     (stories,) = _tables(spark, root, "stored_stories")
     return approx.top_domains(stories, 15)
+
+
+# --- raw landings -------------------------------------------------------------------------
+
+def _run_date(landed: DataFrame, run_date) -> dt.date:
+    return run_date or latest_run_date(landed)
+
+
+def _date_rows(landed: DataFrame, run_date) -> DataFrame:
+    return landing_src.for_run_dates(landed, run_date)
+
+
+def landed_stories(landed: DataFrame, run_dates=None) -> DataFrame:
+    """Transformed story rows of some run dates, keeping run date, landing time and payload."""
+    rows = landing_src.for_run_dates(landed, run_dates)
+    parsed = landing_src.parse_payloads(rows, keep_payload=True)
+    return transform.transform_stories(parsed, keep=("run_date", "landed_at", "payload"))
+
+
+def read_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed row typed with the seven-field schema, flagged when unreadable."""
+    (landed,) = _tables(spark, root, "landed_items")
+    return landing_src.read_landing(landed)
+
+
+def corrupt_landing_rows(spark: SparkSession, root: str) -> DataFrame:
+    (landed,) = _tables(spark, root, "landed_items")
+    return landing_src.corrupt_rows(landed)
+
+
+def landing_status(spark: SparkSession, root: str) -> DataFrame:
+    (landed,) = _tables(spark, root, "landed_items")
+    return landing_src.landing_status(landed, 400)
+
+
+def duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
+    (landed,) = _tables(spark, root, "landed_items")
+    return landing_audit.duplicate_ids(landing_src.read_landing(landed))
+
+
+def incomplete_landing_rows(spark: SparkSession, root: str) -> DataFrame:
+    (landed,) = _tables(spark, root, "landed_items")
+    return landing_audit.incomplete_rows(landing_src.read_landing(landed))
+
+
+def domain_rule_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    (landed,) = _tables(spark, root, "landed_items")
+    return landing_audit.domain_rule_disagreements(landing_src.read_landing(landed))
+
+
+def score_drift_across_runs(spark: SparkSession, root: str) -> DataFrame:
+    landed, stored = _tables(spark, root, "landed_items", "stored_stories")
+    return landing_audit.score_drift(landed_stories(landed), stored)
+
+
+def landing_coverage_by_run(spark: SparkSession, root: str) -> DataFrame:
+    landed, stored = _tables(spark, root, "landed_items", "stored_stories")
+    return landing_audit.coverage_by_run(landing_src.read_landing(landed), stored)
+
+
+def late_landed_stories(spark: SparkSession, root: str) -> DataFrame:
+    landed, stored = _tables(spark, root, "landed_items", "stored_stories")
+    return landing_audit.late_landed(landed_stories(landed), stored)
+
+
+# --- transform and processed partitions ----------------------------------------------------
+
+def transform_landing(spark: SparkSession, root: str, run_date=None,
+                      processed_root: str | None = None) -> DataFrame:
+    """Transform one run date's landing and write it as that date's processed partition.
+
+    Returns the partition as read back.  ``processed_root`` defaults to a
+    fresh folder under the checkpoint root.
+    """
+    (landed,) = _tables(spark, root, "landed_items")
+    day = _run_date(landed, run_date)
+    out = processed_root or session.new_work_dir(spark, "processed")
+    rows = landed_stories(landed, day).drop("landed_at", "payload")
+    storage.write_processed(rows, out)
+    if not storage.processed_exists(spark, out, day):
+        return spark.createDataFrame([], PROCESSED)
+    return storage.read_processed(spark, out, day).drop("run_date")
+
+
+def transform_landing_wide(spark: SparkSession, root: str, run_date=None,
+                           csv_path: str | None = None) -> DataFrame:
+    """Export one run date's stories with every raw field and five derived ones as CSV."""
+    (landed,) = _tables(spark, root, "landed_items")
+    day = _run_date(landed, run_date)
+    wide = transform.transform_stories_wide(landing_src.read_landing_wide(_date_rows(landed, day)))
+    storage.export_csv(wide, csv_path or session.new_work_dir(spark, "wide-csv"))
+    return wide
+
+
+def processed_partition_read(spark: SparkSession, root: str, run_date=None,
+                             processed_root: str | None = None) -> DataFrame:
+    """Write every run date's processed partition, then read back one date.
+
+    Raises ``FileNotFoundError`` naming the date when it was never written.
+    """
+    (landed,) = _tables(spark, root, "landed_items")
+    day = _run_date(landed, run_date)
+    out = processed_root or session.new_work_dir(spark, "processed")
+    storage.write_processed(landed_stories(landed).drop("landed_at", "payload"), out)
+    return storage.read_processed(spark, out, day)
+
+
+def type_counts(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    (landed,) = _tables(spark, root, "landed_items")
+    day = _run_date(landed, run_date)
+    return analytics.type_counts(landed_stories(landed, day))
+
+
+def null_counts(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    (landed,) = _tables(spark, root, "landed_items")
+    day = _run_date(landed, run_date)
+    rows = landed_stories(landed, day).select(*STORY_COLUMNS)
+    return analytics.null_counts(rows)
+
+
+# --- quality gates ------------------------------------------------------------------------
+
+def check_raw_landing(spark: SparkSession, root: str, run_date=None, as_of=None) -> DataFrame:
+    """Raw-stage checks of one run date (default the latest), as of 08:00 UTC that day."""
+    (landed,) = _tables(spark, root, "landed_items")
+    day = _run_date(landed, run_date)
+    parsed = landing_src.read_landing(_date_rows(landed, day))
+    return quality.check_raw(parsed, as_of or quality.as_of_default(day))
+
+
+def raw_checks_all_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Raw-stage checks of every landed run date in one aggregate, each as of its 08:00."""
+    (landed,) = _tables(spark, root, "landed_items")
+    as_of = F.col("run_date").cast("timestamp") + F.expr("INTERVAL 8 HOURS")
+    return quality.check_raw(landing_src.read_landing(landed), as_of, group_by=("run_date",))
+
+
+def check_processed_stories(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Processed-stage checks of one run date's written processed partition."""
+    (landed,) = _tables(spark, root, "landed_items")
+    day = _run_date(landed, run_date)
+    out = session.new_work_dir(spark, "processed")
+    storage.write_processed(landed_stories(landed, day).drop("landed_at", "payload"), out)
+    if not storage.processed_exists(spark, out, day):
+        return quality.check_processed(spark.createDataFrame([], PROCESSED), False)
+    return quality.check_processed(storage.read_processed(spark, out, day))
+
+
+def check_loaded_stories(spark: SparkSession, root: str) -> DataFrame:
+    (stored,) = _tables(spark, root, "stored_stories")
+    return quality.check_loaded(stored)
+
+
+def gate_summary(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Pass/warn/fail counts per stage for one run date's three gates."""
+    landed, stored = _tables(spark, root, "landed_items", "stored_stories")
+    day = _run_date(landed, run_date)
+    stages = {
+        "raw": lambda: quality.check_raw(landing_src.read_landing(_date_rows(landed, day)),
+                                         quality.as_of_default(day)),
+        "processed": lambda: quality.check_processed(landed_stories(landed, day)),
+        "loaded": lambda: quality.check_loaded(stored),
+    }
+    rows = []
+    for name, build in stages.items():
+        rows.extend(quality.run_stage(spark, name, build))
+    return quality.summarize(spark.createDataFrame(rows, QUALITY_REPORT))
+
+
+# --- load -----------------------------------------------------------------------------------
+
+def conform_report(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+    """Violations that would abort loading the given run dates (default: all)."""
+    (landed,) = _tables(spark, root, "landed_items")
+    return load.conform_report(landed_stories(landed, run_dates))
+
+
+def loadable_run_dates(landed: DataFrame) -> list[dt.date]:
+    """Run dates whose own transformed rows pass load validation (one row per date)."""
+    dates = load.conforming_run_dates(landed_stories(landed)).collect()
+    return sorted(r["run_date"] for r in dates)
+
+
+def load_audit(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+    """Audit of loading the given run dates (default: every date whose rows conform)."""
+    landed, stored = _tables(spark, root, "landed_items", "stored_stories")
+    dates = run_dates if run_dates is not None else loadable_run_dates(landed)
+    return load.load_audit(landed_stories(landed, dates), stored)
+
+
+def new_story_rows(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+    landed, stored = _tables(spark, root, "landed_items", "stored_stories")
+    return load.new_story_rows(landed_stories(landed, run_dates), stored)
+
+
+def load_new_stories(spark: SparkSession, root: str, run_dates=None,
+                     table_path: str | None = None) -> DataFrame:
+    """Load the given run dates into a copy of the stories table.
+
+    By default every run date whose own rows pass validation is loaded.
+
+    The table starts as ``stored_stories`` in a fresh folder unless
+    ``table_path`` names an existing stories table.  Returns the table after
+    the load.
+    """
+    landed, stored = _tables(spark, root, "landed_items", "stored_stories")
+    path = table_path or session.new_work_dir(spark, "stories")
+    if table_path is None:
+        storage.create_stories_table(stored, path)
+    dates = run_dates if run_dates is not None else loadable_run_dates(landed)
+    load.load_stories(landed_stories(landed, dates), path)
+    return storage.read_stories_table(spark, path)
+
+
+# --- feeds and ingestion ---------------------------------------------------------------------
+
+def feed_heads(spark: SparkSession, root: str) -> DataFrame:
+    (pulls,) = _tables(spark, root, "feed_pulls")
+    return ingest.feed_heads(pulls)
+
+
+def candidate_ids(spark: SparkSession, root: str) -> DataFrame:
+    (pulls,) = _tables(spark, root, "feed_pulls")
+    return ingest.candidate_ids(pulls)
+
+
+def hydrate_candidates(spark: SparkSession, root: str) -> DataFrame:
+    pulls, items = _tables(spark, root, "feed_pulls", "item_store")
+    return ingest.hydrate(ingest.candidate_ids(pulls), items)
+
+
+def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    pulls, items = _tables(spark, root, "feed_pulls", "item_store")
+    return ingest.ingest_audit(pulls, items)
+
+
+def unfetched_candidates(spark: SparkSession, root: str) -> DataFrame:
+    pulls, items = _tables(spark, root, "feed_pulls", "item_store")
+    return ingest.unfetched(ingest.candidate_ids(pulls), items)
+
+
+def feed_overlap(spark: SparkSession, root: str) -> DataFrame:
+    (pulls,) = _tables(spark, root, "feed_pulls")
+    return ingest.feed_overlap(pulls)
+
+
+def story_peak_rank(spark: SparkSession, root: str) -> DataFrame:
+    (pulls,) = _tables(spark, root, "feed_pulls")
+    return ingest.story_peak_rank(pulls)

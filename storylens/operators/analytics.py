@@ -245,3 +245,17 @@ SELECT * FROM daily_stats ORDER BY stat_date DESC LIMIT 30
 LATEST_DAILY_STATS_SQL = """
 SELECT * FROM daily_stats ORDER BY stat_date DESC LIMIT 1
 """
+
+# As of the newest stored posting time: stories since midnight seven days before its date.
+TOP_RECENT_STORIES_SQL = """
+SELECT title, score, "by" AS author, domain FROM stored_stories
+WHERE timezone('UTC', posted_at) >= CAST(
+        CAST(timezone('UTC', (SELECT max(posted_at) FROM stored_stories)) AS DATE) - 7 AS TIMESTAMP)
+ORDER BY score DESC NULLS LAST, id LIMIT 10
+"""
+
+# The stored statistics of the newest stored posting date.
+STATS_FOR_DATE_SQL = """
+SELECT * FROM daily_stats
+WHERE stat_date = (SELECT max(CAST(timezone('UTC', posted_at) AS DATE)) FROM stored_stories)
+"""

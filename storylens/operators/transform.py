@@ -77,3 +77,80 @@ def transform_stories_wide(items: DataFrame) -> DataFrame:
 
 def processed_columns() -> tuple[str, ...]:
     return STORY_COLUMNS
+
+
+# --- Reference SQL (DuckDB), used as tests -----------------------------------------------
+
+def transformed_sql(parsed_sql: str) -> str:
+    """DuckDB query applying the scheduled transform to parsed landing rows."""
+    return f"""
+SELECT run_date, landed_at, payload, id, title, "by", score,
+       to_timestamp(time) AS posted_at,
+       CAST(hour(timezone('UTC', to_timestamp(time))) AS INTEGER) AS hour_posted,
+       regexp_extract(url, '{C.STRICT_DOMAIN_PATTERN}', 1) AS domain,
+       CASE WHEN contains(title, 'Show HN') THEN 'Show HN'
+            WHEN contains(title, 'Ask HN') THEN 'Ask HN' ELSE 'Article' END AS story_type
+FROM ({parsed_sql}) WHERE title IS NOT NULL
+"""
+
+
+def wide_sql(parsed_sql: str) -> str:
+    """DuckDB query applying the wide export's transform to parsed landing rows."""
+    return f"""
+SELECT id, type, title, "by", score, time, url, text, descendants,
+       to_timestamp(time) AS posted_at,
+       CAST(hour(timezone('UTC', to_timestamp(time))) AS INTEGER) AS hour_posted,
+       coalesce(isodow(timezone('UTC', to_timestamp(time))) >= 6, false) AS is_weekend,
+       regexp_extract(url, '{C.AUTHORITY_PATTERN}', 1) AS domain,
+       CASE WHEN contains(title, 'Show HN') THEN 'Show HN'
+            WHEN contains(title, 'Ask HN') THEN 'Ask HN' ELSE 'Article' END AS story_type
+FROM ({parsed_sql}) WHERE title IS NOT NULL AND type = 'story'
+"""
+
+
+def _landing_sqls():
+    from storylens.schemas import RAW_FIELDS as _RAW
+    from storylens.sources.landing import parsed_landing_sql
+    return parsed_landing_sql(_RAW), parsed_landing_sql((*_RAW, *WIDE_EXTRA_FIELDS))
+
+
+_PARSED_SQL, _PARSED_WIDE_SQL = _landing_sqls()
+
+# Transformed rows of every run date, with run date, landing time and payload.
+TRANSFORMED_LANDING_SQL = transformed_sql(_PARSED_SQL)
+
+_LATEST_RUN_DATE_SQL = "(SELECT max(run_date) FROM landed_items)"
+
+TRANSFORM_LANDING_SQL = f"""
+SELECT id, title, "by", score, posted_at, hour_posted, domain, story_type
+FROM ({TRANSFORMED_LANDING_SQL}) WHERE run_date = {_LATEST_RUN_DATE_SQL}
+"""
+
+PROCESSED_PARTITION_READ_SQL = f"""
+SELECT run_date, id, title, "by", score, posted_at, hour_posted, domain, story_type
+FROM ({TRANSFORMED_LANDING_SQL}) WHERE run_date = {_LATEST_RUN_DATE_SQL}
+"""
+
+TRANSFORM_LANDING_WIDE_SQL = f"""
+SELECT * FROM ({wide_sql(f"SELECT * FROM ({_PARSED_WIDE_SQL}) WHERE run_date = {_LATEST_RUN_DATE_SQL}")})
+"""
+
+TYPE_COUNTS_SQL = f"""
+SELECT story_type, count(*) AS count FROM ({TRANSFORM_LANDING_SQL})
+WHERE story_type IS NOT NULL GROUP BY story_type
+"""
+
+NULL_COUNTS_SQL = f"""
+WITH t AS ({TRANSFORM_LANDING_SQL}), n AS (SELECT count(*) AS total_rows FROM t)
+SELECT column_name, nulls, total_rows,
+       CASE WHEN total_rows > 0 THEN CAST(nulls AS DOUBLE) * 100.0 / total_rows END AS null_percent
+FROM (
+  SELECT 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS nulls FROM t UNION ALL
+  SELECT 'title', count(*) FILTER (WHERE title IS NULL) FROM t UNION ALL
+  SELECT 'by', count(*) FILTER (WHERE "by" IS NULL) FROM t UNION ALL
+  SELECT 'score', count(*) FILTER (WHERE score IS NULL) FROM t UNION ALL
+  SELECT 'posted_at', count(*) FILTER (WHERE posted_at IS NULL) FROM t UNION ALL
+  SELECT 'hour_posted', count(*) FILTER (WHERE hour_posted IS NULL) FROM t UNION ALL
+  SELECT 'domain', count(*) FILTER (WHERE domain IS NULL) FROM t UNION ALL
+  SELECT 'story_type', count(*) FILTER (WHERE story_type IS NULL) FROM t), n
+"""

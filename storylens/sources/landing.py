@@ -169,3 +169,62 @@ __all__ = [
     "landing_status", "parse_payloads", "read_landing", "read_landing_json",
     "read_landing_wide", "write_landing_json",
 ]
+
+
+# --- Reference SQL (DuckDB) over the landed_items table, used as tests --------------------
+
+def _sql_field_ok(name: str, dtype: DataType) -> str:
+    t = f"json_type(payload, '$.{name}')"
+    if isinstance(dtype, LongType):
+        cast = f"TRY_CAST(json_extract_string(payload, '$.{name}') AS BIGINT)"
+        return (f"(coalesce({t}, 'NULL') = 'NULL' OR "
+                f"({t} IN ('BIGINT', 'UBIGINT') AND {cast} IS NOT NULL))")
+    return f"(coalesce({t}, 'NULL') IN ('NULL', 'VARCHAR'))"
+
+
+def _sql_field_value(name: str, dtype: DataType) -> str:
+    raw = f"json_extract_string(payload, '$.{name}')"
+    if isinstance(dtype, LongType):
+        return f"CASE WHEN readable THEN TRY_CAST({raw} AS BIGINT) END AS \"{name}\""
+    return f"CASE WHEN readable THEN {raw} END AS \"{name}\""
+
+
+def parsed_landing_sql(fields: Sequence[tuple[str, DataType]] = RAW_FIELDS,
+                       source: str = "landed_items") -> str:
+    """DuckDB query giving the parsed landing rows, with ``readable`` and ``reason``."""
+    checks = " AND ".join(_sql_field_ok(n, t) for n, t in fields)
+    values = ",\n       ".join(_sql_field_value(n, t) for n, t in fields)
+    return f"""
+SELECT run_date, landed_at, payload,
+       {values},
+       readable,
+       CASE WHEN NOT is_obj THEN 'not_object' WHEN NOT readable THEN 'wrong_type' END AS reason
+FROM (
+  SELECT *, coalesce(CASE WHEN is_obj THEN {checks} END, false) AS readable
+  FROM (
+    SELECT run_date, landed_at, payload,
+           coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END,
+                    false) AS is_obj
+    FROM {source}))
+"""
+
+
+PARSED_LANDING_SQL = parsed_landing_sql()
+
+READ_LANDING_SQL = f"""
+SELECT run_date, landed_at, id, type, title, "by", score, time, url, readable
+FROM ({PARSED_LANDING_SQL})
+"""
+
+CORRUPT_LANDING_ROWS_SQL = f"""
+SELECT run_date, landed_at, payload, reason
+FROM ({PARSED_LANDING_SQL}) WHERE NOT readable
+"""
+
+LANDING_STATUS_SQL = f"""
+SELECT run_date, count(*) AS total_rows, count(*) FILTER (WHERE readable) AS readable,
+       count(*) FILTER (WHERE NOT readable) AS unreadable,
+       count(*) FILTER (WHERE readable) >= 400 AND count(*) FILTER (WHERE NOT readable) = 0
+         AS can_skip
+FROM ({PARSED_LANDING_SQL}) GROUP BY run_date
+"""
