@@ -20,6 +20,10 @@ from storylens.operators import (analytics, approx, ingest, landing_audit, load,
                                  transform)
 from storylens.sources import landing as landing_src
 from storylens.sources import storage
+from storylens.plans import daily as daily_plan
+from storylens.plans import dashboard as dashboard_plan
+from storylens.plans import ingest as ingest_plan
+from storylens.plans.warehouse import Warehouse
 from storylens.schemas import PROCESSED, QUALITY_REPORT, STORY_COLUMNS
 from storylens.tables import read_table
 
@@ -444,3 +448,85 @@ def feed_overlap(spark: SparkSession, root: str) -> DataFrame:
 def story_peak_rank(spark: SparkSession, root: str) -> DataFrame:
     (pulls,) = _tables(spark, root, "feed_pulls")
     return ingest.story_peak_rank(pulls)
+
+
+# --- composed jobs --------------------------------------------------------------------------
+
+def latest_pull_date(pulls: DataFrame) -> dt.date | None:
+    """The UTC date of the newest feed pull."""
+    return pulls.agg(F.max(F.to_date("pulled_at"))).first()[0]
+
+
+def _warehouse(spark: SparkSession, stored: DataFrame, stats: DataFrame, name: str,
+               mirror: bool = False) -> Warehouse:
+    wh = Warehouse.under(session.new_work_dir(spark, name), mirror=mirror)
+    wh.initialize(stored, stats)
+    return wh
+
+
+def daily_ingest(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Ingest one run date (default: the newest pull date) into a fresh landing folder.
+
+    Returns the landed story rows; empty when the date is skipped or fails.
+    """
+    pulls, items, landed = _tables(spark, root, "feed_pulls", "item_store", "landed_items")
+    day = run_date or latest_pull_date(pulls)
+    base = session.new_work_dir(spark, "ingest")
+    result = ingest_plan.daily_ingest(spark, pulls, items, landed, f"{base}/landing", day,
+                                      f"{base}/mirror", as_of=quality.as_of_default(day))
+    return result.rows
+
+
+def ingest_all_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every pull date's landing built in one pass and written as JSON per run date."""
+    pulls, items, landed = _tables(spark, root, "feed_pulls", "item_store", "landed_items")
+    rows = ingest_plan.ingest_all_dates(pulls, items, landed)
+    out = session.new_work_dir(spark, "landing")
+    landing_src.write_landing_json(rows, out)
+    return rows
+
+
+def mirror_landing(spark: SparkSession, root: str, run_date=None, target: str | None = None,
+                   uploaded_at=None) -> DataFrame:
+    """Copy one run date's landing to a second location and read the copy back.
+
+    Defaults: the newest run date, a fresh folder, and the time the date's
+    landing finished (its newest ``landed_at``) as the upload time.
+    """
+    (landed,) = _tables(spark, root, "landed_items")
+    day = _run_date(landed, run_date)
+    rows = _date_rows(landed, day)
+    stamp = uploaded_at or rows.agg(F.max("landed_at")).first()[0]
+    dest = target or session.new_work_dir(spark, "mirror")
+    if not ingest_plan.mirror_landing(rows, dest, stamp):
+        return spark.createDataFrame([], "run_date date, landed_at timestamp, payload string, "
+                                         "uploaded_at timestamp, stage string")
+    return ingest_plan.read_mirror(spark, dest, day)
+
+
+def daily_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Run one date (default: the newest pull date) end to end on copies of the tables.
+
+    Returns the stories table after the run.
+    """
+    pulls, items, landed, stored, stats = _tables(
+        spark, root, "feed_pulls", "item_store", "landed_items", "stored_stories", "daily_stats")
+    day = run_date or latest_pull_date(pulls)
+    wh = _warehouse(spark, stored, stats, "daily-run", mirror=True)
+    daily_plan.daily_run(spark, wh, pulls, items, landed, day)
+    return wh.stories(spark)
+
+
+def backfill_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every landed run date on copies of the tables; return the final stories table."""
+    landed, stored, stats = _tables(spark, root, "landed_items", "stored_stories", "daily_stats")
+    wh = _warehouse(spark, stored, stats, "backfill")
+    daily_plan.backfill_runs(spark, wh, landed)
+    return wh.stories(spark)
+
+
+def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the six dashboard datasets; return each dataset's row count."""
+    stored, stats = _tables(spark, root, "stored_stories", "daily_stats")
+    out = out_dir or session.new_work_dir(spark, "dashboard")
+    return dashboard_plan.refresh(spark, stored, stats, out)
