@@ -41,8 +41,18 @@ def _field_type(variant: Column, name: str) -> Column:
 
 def _type_ok(variant: Column, name: str, dtype: DataType) -> Column:
     allowed = _INTEGER_TYPES if isinstance(dtype, LongType) else _STRING_TYPES
-    t = _field_type(variant, name)
-    return t.isNull() | t.isin("VOID", *allowed)
+    return F.coalesce(_field_type(variant, name), F.lit("VOID")).isin("VOID", *allowed)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame whose scan gave fewer splits than the cluster has cores.
+
+    JSON parsing is CPU-bound; a landing stored in one small file would
+    otherwise be parsed by a single task.  Large inputs already have enough
+    splits and are left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def parse_payloads(landing: DataFrame, fields: Sequence[tuple[str, DataType]] = RAW_FIELDS,
@@ -54,24 +64,34 @@ def parse_payloads(landing: DataFrame, fields: Sequence[tuple[str, DataType]] =
     ``reason`` (NULL, ``not_object`` or ``wrong_type``).  Fields of an
     unreadable row are all NULL.
     """
-    variant = F.try_parse_json(F.col("payload"))
-    is_object = variant.isNotNull() & F.col("payload").rlike(_OBJECT_START)
+    landing = spread(landing)
+    out = [*keep, *(["payload"] if keep_payload else [])]
+    carried = list(dict.fromkeys([*keep, "payload"]))
+    # Generators are optimizer barriers: the variant is built once per row and
+    # the readability verdict once, instead of being inlined into every field
+    # expression and into filters pushed down from later operators.
+    stage1 = _materialize(landing, carried, {
+        "_v": F.try_parse_json("payload"),
+        "_obj": F.col("payload").rlike(_OBJECT_START)})
+    v = F.col("_v")
     types_ok = F.lit(True)
     for name, dtype in fields:
-        types_ok = types_ok & _type_ok(F.col("_v"), name, dtype)
-    staged = landing.select(*keep, "payload", variant.alias("_v")).withColumn(
-        "_obj", is_object)
-    staged = staged.withColumn("readable", F.col("_obj") & types_ok)
-    extracted = [
-        F.when(F.col("readable"), F.try_variant_get(F.col("_v"), _field_path(name),
-                                                    dtype.simpleString())).alias(name)
-        for name, dtype in fields
-    ]
-    reason = (F.when(~F.col("_obj"), F.lit(NOT_OBJECT))
+        types_ok = types_ok & _type_ok(v, name, dtype)
+    readable = v.isNotNull() & F.col("_obj") & types_ok
+    raw = {f"_{name}": F.try_variant_get(v, _field_path(name), dtype.simpleString())
+           for name, dtype in fields}
+    stage2 = _materialize(stage1, carried, {
+        **raw, "readable": readable, "_object": v.isNotNull() & F.col("_obj")})
+    values = [F.when(F.col("readable"), F.col(f"_{name}")).alias(name) for name, _ in fields]
+    reason = (F.when(~F.col("_object"), F.lit(NOT_OBJECT))
               .when(~F.col("readable"), F.lit(WRONG_TYPE)))
-    out = [*keep, *(["payload"] if keep_payload else []), *extracted,
-           F.col("readable"), reason.alias("reason")]
-    return staged.select(*out)
+    return stage2.select(*out, *values, "readable", reason.alias("reason"))
+
+
+def _materialize(df: DataFrame, carried: list[str], cols: dict[str, Column]) -> DataFrame:
+    """Compute ``cols`` once per row behind a generator (an optimizer barrier)."""
+    packed = F.struct(*[c.alias(n) for n, c in cols.items()])
+    return df.select(*carried, F.inline(F.array(packed)))
 
 
 def read_landing(landing: DataFrame) -> DataFrame:
@@ -89,14 +109,9 @@ def read_landing_wide(landing: DataFrame) -> DataFrame:
 
 def corrupt_rows(landing: DataFrame) -> DataFrame:
     """Landing rows that cannot be read with the fixed schema, with the reason."""
-    variant = F.try_parse_json(F.col("payload"))
-    is_object = variant.isNotNull() & F.col("payload").rlike(_OBJECT_START)
-    types_ok = F.lit(True)
-    for name, dtype in RAW_FIELDS:
-        types_ok = types_ok & _type_ok(variant, name, dtype)
-    reason = F.when(~is_object, F.lit(NOT_OBJECT)).when(~types_ok, F.lit(WRONG_TYPE))
-    return (landing.select("run_date", "landed_at", "payload", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    parsed = parse_payloads(landing, keep=("run_date", "landed_at"), keep_payload=True)
+    return (parsed.where(~F.col("readable"))
+            .select("run_date", "landed_at", "payload", "reason"))
 
 
 def landing_status(landing: DataFrame, min_rows: int = 400) -> DataFrame:
