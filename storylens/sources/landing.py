@@ -51,6 +51,8 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise be parsed by a single task.  Large inputs already have enough
     splits and are left alone (no shuffle).
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
