@@ -180,18 +180,19 @@ def _gate_measures(parsed: DataFrame) -> DataFrame:
     )
 
 
-def plan_backfill(stories: DataFrame, stats: DataFrame, landed: DataFrame,
+def plan_backfill(stories: DataFrame, stats: DataFrame, parsed: DataFrame,
                   raw_min_rows: int = quality.RAW_MIN_ROWS,
                   processed_min_rows: int = quality.PROCESSED_MIN_ROWS,
                   loaded_min_rows: int = quality.LOADED_MIN_ROWS) -> BackfillPlan:
     """Outcome of replaying every landed run date in ascending order, as one plan.
 
-    ``stories`` is the starting table (rows before any replayed load).  Only
-    the FAIL checks decide: raw rows, surplus ids and completeness; processed
-    rows and NULLs (the posted_at column is always a timestamp); load
-    validation; loaded rows and repeated ids.
+    ``stories`` is the starting table (rows before any replayed load);
+    ``parsed`` the landing as :func:`~storylens.sources.landing.parse_payloads`
+    gives it with the payload kept.  Only the FAIL checks decide: raw rows,
+    surplus ids and completeness; processed rows and NULLs (the posted_at
+    column is always a timestamp); load validation; loaded rows and repeated
+    ids.
     """
-    parsed = landing_src.parse_payloads(landed, keep_payload=True)
     m = _gate_measures(parsed)
     raw_ok = ((F.col("rows") >= raw_min_rows) & (F.col("rows") - F.col("ids") <= 0)
               & (F.col("incomplete") * 10 <= F.col("rows")))
@@ -233,15 +234,9 @@ def plan_backfill(stories: DataFrame, stats: DataFrame, landed: DataFrame,
         stopped.isNull().alias("completed"), stopped.alias("stopped_at"))
 
     completed = outcomes.where("completed").select(F.col("run_date").alias("stat_date"))
-    # Table state after date D, restricted to rows posted on D: stored rows plus
-    # rows inserted on or before D.
-    as_of_d = (stories.select(*STORY_COLUMNS, F.lit(None).cast("date").alias(storage.LOAD_DATE))
-               .unionByName(inserted))
-    dated = as_of_d.withColumn("stat_date", C.posted_date("posted_at")).join(
-        completed, "stat_date", "left_semi")
-    dated = dated.where(F.col(storage.LOAD_DATE).isNull()
-                        | (F.col(storage.LOAD_DATE) <= F.col("stat_date")))
-    stats_updates = rollup.daily_stats(dated.drop("stat_date"))
+    table = (stories.select(*STORY_COLUMNS, F.lit(None).cast("date").alias(storage.LOAD_DATE))
+             .unionByName(inserted))
+    stats_updates = stats_as_loaded(table, completed)
     final_stats = rollup.replace_by_key(stats.select(*DAILY_STATS_COLUMNS), stats_updates,
                                         "stat_date")
     final_stories = stories.select(*STORY_COLUMNS).unionByName(
@@ -249,6 +244,32 @@ def plan_backfill(stories: DataFrame, stats: DataFrame, landed: DataFrame,
     return BackfillPlan(outcomes, batch, inserted, stats_updates, final_stories, final_stats)
 
 
+def stats_as_loaded(table: DataFrame, dates: DataFrame) -> DataFrame:
+    """Roll-up of each date in ``dates`` over the table as it stood after that date's load.
+
+    ``table`` carries the load date of every row (NULL for rows loaded before
+    the replay); the state after run date D holds the rows loaded on or
+    before D.  Only rows posted on one of ``dates`` are read.
+    """
+    dated = table.withColumn("stat_date", C.posted_date("posted_at")).join(
+        dates.select("stat_date"), "stat_date", "left_semi")
+    dated = dated.where(F.col(storage.LOAD_DATE).isNull()
+                        | (F.col(storage.LOAD_DATE) <= F.col("stat_date")))
+    return rollup.daily_stats(dated.drop("stat_date"))
+
+
+def stage_landing(spark: SparkSession, landed: DataFrame, path: str) -> DataFrame:
+    """Parse a landing once into a typed Parquet table and return it.
+
+    The backfill reads the landing several times (gates, processed rows,
+    first landings); a written, columnar copy cuts the lineage so the JSON is
+    parsed once and each step reads only the columns it needs.
+    """
+    parsed = landing_src.parse_payloads(landed, keep_payload=True)
+    parsed.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def backfill_runs(spark: SparkSession, wh: Warehouse, landed: DataFrame) -> DataFrame:
     """Replay every landed run date into the warehouse tables; return the per-date outcomes.
 
@@ -256,11 +277,13 @@ def backfill_runs(spark: SparkSession, wh: Warehouse, landed: DataFrame) -> Data
     predate any replayed load (NULL load date), so its result does not depend
     on how far a previous attempt got.  Writes, in order: processed
     partitions of unfinished dates (whole), appends of inserted rows the
-    table lacks, daily_stats rows of unfinished completed dates, the run log.
+    table lacks, daily_stats rows of unfinished completed dates (computed
+    from the table itself, whose rows carry their load date), the run log.
     """
     table = wh.stories(spark, with_load_date=True)
     start = table.where(F.col(storage.LOAD_DATE).isNull()).select(*STORY_COLUMNS)
-    plan = plan_backfill(start, wh.daily_stats(spark), landed)
+    parsed = stage_landing(spark, landed, f"{wh.staging_root}/typed_landing")
+    plan = plan_backfill(start, wh.daily_stats(spark), parsed)
     outcomes = plan.outcomes.collect()  # one row per run date
     done = {r["run_date"] for r in read_runs(spark, wh).where("completed").collect()}
     todo = sorted(r["run_date"] for r in outcomes if r["run_date"] not in done)
@@ -271,12 +294,12 @@ def backfill_runs(spark: SparkSession, wh: Warehouse, landed: DataFrame) -> Data
         storage.append_stories(missing, wh.stories_path)
         finished = [r["run_date"] for r in outcomes if r["completed"] and r["run_date"] in todo]
         if finished:
-            updates = plan.stats_updates.where(
-                F.col("stat_date").isin([F.lit(d).cast("date") for d in finished]))
+            dates = spark.createDataFrame([(d,) for d in finished], "stat_date date")
+            updates = stats_as_loaded(wh.stories(spark, with_load_date=True), dates)
             storage.upsert_daily_stats(spark, updates, wh.daily_stats_path)
         log_rows = [(r["run_date"], r["completed"], r["stopped_at"], r["inserted"],
                      r["rows_after"]) for r in outcomes if r["run_date"] in todo]
-        (spark.createDataFrame(log_rows, RUN_LOG).write.mode("overwrite")
+        (spark.createDataFrame(log_rows, RUN_LOG).coalesce(1).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
          .parquet(wh.runs_path))
     return spark.createDataFrame([(r["run_date"], r["completed"], r["stopped_at"],

@@ -10,7 +10,7 @@ read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -57,6 +57,8 @@ def refresh(spark: SparkSession, stories: DataFrame, daily_stats: DataFrame,
     manifest = []
     for name, df in datasets(stories, daily_stats).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        manifest.append((name, spark.read.parquet(path).count()))
+        written = Observation(name)
+        (df.observe(written, F.count(F.lit(1)).alias("rows")).coalesce(1)
+         .write.mode("overwrite").parquet(path))
+        manifest.append((name, int(written.get["rows"])))
     return spark.createDataFrame(manifest, MANIFEST)

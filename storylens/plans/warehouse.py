@@ -16,7 +16,8 @@ class Warehouse:
     ``landing_root`` holds JSON Lines landings partitioned by ``run_date``;
     ``processed_root`` the processed Parquet partitions; ``stories_path`` the
     insert-only stories table; ``daily_stats_path`` the roll-up partitioned
-    by ``stat_date``; ``runs_path`` the per-date run log; ``mirror_root`` an
+    by ``stat_date``; ``runs_path`` the per-date run log; ``staging_root``
+    typed copies of landings that several steps read; ``mirror_root`` an
     optional second copy of each landing.
     """
 
@@ -25,13 +26,14 @@ class Warehouse:
     stories_path: str
     daily_stats_path: str
     runs_path: str
+    staging_root: str
     mirror_root: str | None = None
 
     @classmethod
     def under(cls, base: str, mirror: bool = False) -> Warehouse:
         b = base.rstrip("/")
         return cls(f"{b}/landing", f"{b}/processed", f"{b}/stories", f"{b}/daily_stats",
-                   f"{b}/runs", f"{b}/mirror" if mirror else None)
+                   f"{b}/runs", f"{b}/staging", f"{b}/mirror" if mirror else None)
 
     def initialize(self, stories: DataFrame, daily_stats: DataFrame) -> None:
         """Create the stories and daily_stats tables from existing rows."""

@@ -154,8 +154,8 @@ def write_landing_json(items: DataFrame, root: str, run_date_col: str = "run_dat
     JSON Lines (not one array per file) keeps the landing splittable.  Dynamic
     partition overwrite replaces exactly the dates present in ``items``.
     """
-    (items.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(run_date_col).json(root))
+    (items.hint("rebalance", run_date_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(run_date_col).json(root))
 
 
 def read_landing_json(spark: SparkSession, root: str) -> DataFrame:

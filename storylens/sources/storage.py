@@ -21,10 +21,21 @@ from storylens.session import path_exists
 LOAD_DATE = "load_run_date"
 
 
+def by_partition(df: DataFrame, partition_col: str) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution hash rows by the partition
+    column and split oversized partitions, so each folder gets a few
+    well-sized files, even when one date holds a third of all rows, instead
+    of one small file per task and folder.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 def _dynamic_overwrite(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet",
                        **options: str) -> None:
-    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(partition_col))
+    writer = (by_partition(df, partition_col).write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col))
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.format(fmt).save(path)
@@ -87,7 +98,7 @@ def append_stories(rows: DataFrame, path: str) -> None:
 # --- daily_stats -------------------------------------------------------------------------
 
 def create_daily_stats_table(stats: DataFrame, path: str) -> None:
-    (stats.select(*DAILY_STATS_COLUMNS).write.mode("errorifexists")
+    (by_partition(stats.select(*DAILY_STATS_COLUMNS), "stat_date").write.mode("errorifexists")
      .partitionBy("stat_date").parquet(path))
 
 

@@ -175,8 +175,8 @@ def lateness_rows(counts: DataFrame) -> DataFrame:
 
 
 def _upsert_by(df: DataFrame, path: str, key: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).parquet(path))
+    (storage.by_partition(df, key).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
 
 
 def start_lateness_stats(spark: SparkSession, batch_log_dir: str, out_path: str,

@@ -55,7 +55,8 @@ def test_plan_equals_sequential_replay(spark, sf001):
     landed = read_table(spark, sf001, "landed_items").where(F.col("run_date") <= LAST_DATE)
     stored = read_table(spark, sf001, "stored_stories")
     stats = read_table(spark, sf001, "daily_stats")
-    plan = daily.plan_backfill(stored, stats, landed, raw_min_rows=RAW,
+    parsed = landing.parse_payloads(landed, keep_payload=True)
+    plan = daily.plan_backfill(stored, stats, parsed, raw_min_rows=RAW,
                                processed_min_rows=PROCESSED, loaded_min_rows=LOADED)
     outcomes = plan.outcomes.collect()
     assert {r["stopped_at"] for r in outcomes} >= {None, "loaded"}
