@@ -119,6 +119,12 @@ def top_recent_stories(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return analytics.top_recent_stories(stories, as_of, days=7, n=10)
 
 
+def author_activity_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Stories and mean score per author and ISO week."""
+    (stories,) = _tables(spark, root, "stored_stories")
+    return analytics.author_activity_by_week(stories)
+
+
 def recent_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     (stats,) = _tables(spark, root, "daily_stats")
     return analytics.recent_daily_stats(stats, 30)
@@ -445,6 +451,12 @@ def feed_overlap(spark: SparkSession, root: str) -> DataFrame:
     return ingest.feed_overlap(pulls)
 
 
+def top_feed_rank_vs_score(spark: SparkSession, root: str) -> DataFrame:
+    """Stored stories grouped by the best top-feed position they reached."""
+    pulls, stories = _tables(spark, root, "feed_pulls", "stored_stories")
+    return ingest.top_feed_rank_vs_score(pulls, stories)
+
+
 def story_peak_rank(spark: SparkSession, root: str) -> DataFrame:
     (pulls,) = _tables(spark, root, "feed_pulls")
     return ingest.story_peak_rank(pulls)

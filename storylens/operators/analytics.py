@@ -164,6 +164,18 @@ def null_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         F.try_divide(F.col("nulls") * F.lit(100.0), F.col("total_rows")).alias("null_percent"))
 
 
+def author_activity_by_week(stories: DataFrame) -> DataFrame:
+    """Per author and ISO week (Monday start, UTC): stories and unrounded mean score.
+
+    Follows how the most active handles post over time; one aggregate keyed
+    by (author, week), partially combined before its shuffle.
+    """
+    rows = stories.where(F.col("by").isNotNull() & F.col("posted_at").isNotNull())
+    week = F.to_date(F.date_trunc("week", "posted_at"))
+    return rows.groupBy(F.col("by").alias("author"), week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("stories"), F.avg("score").alias("avg_score"))
+
+
 # --- Reference SQL (DuckDB) over the stored tables, used as tests ------------------
 
 TOP_STORIES_ALL_TIME_SQL = """
@@ -259,3 +271,10 @@ STATS_FOR_DATE_SQL = """
 SELECT * FROM daily_stats
 WHERE stat_date = (SELECT max(CAST(timezone('UTC', posted_at) AS DATE)) FROM stored_stories)
 """
+
+AUTHOR_ACTIVITY_BY_WEEK_SQL = """
+SELECT "by" AS author, CAST(date_trunc('week', timezone('UTC', posted_at)) AS DATE) AS week_start,
+       count(*) AS stories, avg(score) AS avg_score
+FROM stored_stories WHERE "by" IS NOT NULL AND posted_at IS NOT NULL
+GROUP BY 1, 2
+"""

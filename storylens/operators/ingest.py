@@ -130,6 +130,31 @@ def story_peak_rank(pulls: DataFrame, feed: str = TOP_FEED) -> DataFrame:
         F.count_distinct("pull_id").alias("pulls"))
 
 
+# Position bands of the top feed, as (label, first position, last position).
+RANK_BANDS = (("01-10", 0, 9), ("11-30", 10, 29), ("31-100", 30, 99), ("101+", 100, None))
+
+
+def rank_band(position: Column) -> Column:
+    expr = F.lit(None).cast("string")
+    for label, lo, hi in reversed(RANK_BANDS):
+        cond = position >= lo if hi is None else position.between(lo, hi)
+        expr = F.when(cond, F.lit(label)).otherwise(expr)
+    return expr
+
+
+def top_feed_rank_vs_score(pulls: DataFrame, stories: DataFrame) -> DataFrame:
+    """Stored stories by the best top-feed position they reached: how rank relates to score.
+
+    One row per position band: stories in the band, their mean stored score
+    and mean number of top-feed pulls that listed them.
+    """
+    peaks = story_peak_rank(pulls)
+    joined = peaks.join(stories.select("id", "score"), "id", "inner")
+    return joined.groupBy(rank_band(F.col("best_position")).alias("rank_band")).agg(
+        F.count(F.lit(1)).alias("stories"), F.avg("score").alias("avg_score"),
+        F.avg("pulls").alias("avg_pulls"))
+
+
 # --- Reference SQL (DuckDB), used as tests -----------------------------------------------
 
 _LIMIT_SQL = ("CASE feed WHEN 'topstories' THEN 200 WHEN 'newstories' THEN 200 "
@@ -196,3 +221,11 @@ FROM (SELECT pull_id, pulled_at, ids[pos + 1] AS id, pos FROM (
         WHERE feed = 'topstories' AND status = 200 AND ids IS NOT NULL))
 WHERE id IS NOT NULL GROUP BY id
 """
+
+TOP_FEED_RANK_VS_SCORE_SQL = f"""
+SELECT CASE WHEN best_position <= 9 THEN '01-10' WHEN best_position <= 29 THEN '11-30'
+            WHEN best_position <= 99 THEN '31-100' ELSE '101+' END AS rank_band,
+       count(*) AS stories, avg(s.score) AS avg_score, avg(pulls) AS avg_pulls
+FROM ({STORY_PEAK_RANK_SQL}) p JOIN stored_stories s ON s.id = p.id
+GROUP BY 1
+"""

@@ -78,15 +78,19 @@ def load_batch(batch: DataFrame, batch_id: int, stories_path: str, set_aside_dir
     log_path = f"{batch_log_dir.rstrip('/')}/batch_id={batch_id}"
     if not path_exists(spark, f"{log_path}/_SUCCESS"):
         parsed = landing_src.parse_payloads(batch, keep_payload=True)
-        rows = transform.transform_stories(parsed, keep=ARRIVAL_ORDER)
-        (rows.where(F.col("id").isNull()).write.mode("overwrite")
-         .parquet(f"{set_aside_dir.rstrip('/')}/batch_id={batch_id}"))
-        existing = storage.read_stories_table(spark, stories_path)
-        fresh = first_arrivals(rows.where(F.col("id").isNotNull())).join(
-            existing.select("id"), "id", "left_anti")
-        (fresh.select(*[F.col("score").cast("int").alias("score") if c == "score" else F.col(c)
-                        for c in STORY_COLUMNS], "landed_at", "run_date")
-         .write.mode("overwrite").parquet(log_path))
+        # Two writes read the batch's rows; keep them for this batch only.
+        rows = transform.transform_stories(parsed, keep=ARRIVAL_ORDER).persist()
+        try:
+            (rows.where(F.col("id").isNull()).write.mode("overwrite")
+             .parquet(f"{set_aside_dir.rstrip('/')}/batch_id={batch_id}"))
+            existing = storage.read_stories_table(spark, stories_path)
+            fresh = first_arrivals(rows.where(F.col("id").isNotNull())).join(
+                existing.select("id"), "id", "left_anti")
+            (fresh.select(*[F.col("score").cast("int").alias("score") if c == "score"
+                            else F.col(c) for c in STORY_COLUMNS], "landed_at", "run_date")
+             .write.mode("overwrite").parquet(log_path))
+        finally:
+            rows.unpersist()
     logged = spark.read.schema(BATCH_LOG).parquet(log_path)
     table = storage.read_stories_table(spark, stories_path)
     to_append = logged.join(table.select("id"), "id", "left_anti").select(
