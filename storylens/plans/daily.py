@@ -205,8 +205,10 @@ def plan_backfill(stories: DataFrame, stats: DataFrame, parsed: DataFrame,
     batch_all = transform.transform_stories(parsed, keep=("run_date", "landed_at", "payload"))
     raw_dates = gates.where("raw_ok").select("run_date")
     load_dates = gates.where("raw_ok AND processed_ok AND load_ok").select("run_date")
-    batch = batch_all.join(raw_dates, "run_date", "left_semi")
-    loaded_batch = batch_all.join(load_dates, "run_date", "left_semi")
+    # Date sets hold one row per run date (a proven bound): broadcast them so the
+    # landing is never shuffled by date, where one date may hold most rows.
+    batch = batch_all.join(F.broadcast(raw_dates), "run_date", "left_semi")
+    loaded_batch = batch_all.join(F.broadcast(load_dates), "run_date", "left_semi")
 
     inserted = load_ops.new_rows(loaded_batch, stories).select(
         *[F.col("score").cast("int").alias("score") if c == "score" else F.col(c)
@@ -252,7 +254,7 @@ def stats_as_loaded(table: DataFrame, dates: DataFrame) -> DataFrame:
     before D.  Only rows posted on one of ``dates`` are read.
     """
     dated = table.withColumn("stat_date", C.posted_date("posted_at")).join(
-        dates.select("stat_date"), "stat_date", "left_semi")
+        F.broadcast(dates.select("stat_date")), "stat_date", "left_semi")
     dated = dated.where(F.col(storage.LOAD_DATE).isNull()
                         | (F.col(storage.LOAD_DATE) <= F.col("stat_date")))
     return rollup.daily_stats(dated.drop("stat_date"))

@@ -62,3 +62,17 @@ def refresh(spark: SparkSession, stories: DataFrame, daily_stats: DataFrame,
          .write.mode("overwrite").parquet(path))
         manifest.append((name, int(written.get["rows"])))
     return spark.createDataFrame(manifest, MANIFEST)
+
+
+# Reference SQL (DuckDB) for the manifest: the row count of each dataset.
+DASHBOARD_REFRESH_SQL = """
+SELECT 'recent_daily_stats' AS dataset, CAST(least(count(*), 30) AS BIGINT) AS rows FROM daily_stats
+UNION ALL SELECT 'top_stories', CAST(least(count(*), 20) AS BIGINT) FROM stored_stories
+UNION ALL SELECT 'type_distribution', CAST(count(DISTINCT coalesce(story_type, '<null>')) AS BIGINT)
+  FROM stored_stories
+UNION ALL SELECT 'hour_distribution', CAST(count(DISTINCT coalesce(hour_posted, -1)) AS BIGINT)
+  FROM stored_stories
+UNION ALL SELECT 'top_domains', CAST(least(count(DISTINCT domain), 15) AS BIGINT) FROM stored_stories
+  WHERE domain IS NOT NULL AND domain <> ''
+UNION ALL SELECT 'overview', CAST(1 AS BIGINT)
+"""
