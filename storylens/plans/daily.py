@@ -306,3 +306,68 @@ def backfill_runs(spark: SparkSession, wh: Warehouse, landed: DataFrame) -> Data
          .parquet(wh.runs_path))
     return spark.createDataFrame([(r["run_date"], r["completed"], r["stopped_at"],
                                    r["inserted"], r["rows_after"]) for r in outcomes], RUN_LOG)
+
+
+# --- Reference SQL (DuckDB), used as tests -----------------------------------------------
+
+def _gated_load_sql(parsed: str, transformed: str) -> str:
+    """Stories table after loading every run date of a landing whose gates pass.
+
+    The loaded gate never undoes a load, so the final table depends only on
+    the raw gate, the processed gate and load validation of each date.
+    """
+    return f"""
+WITH p AS ({parsed}),
+t AS ({transformed}),
+g AS (SELECT run_date, count(*) AS n,
+             count(DISTINCT id) + max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) AS ids,
+             count(*) FILTER (WHERE id IS NULL OR title IS NULL OR "by" IS NULL
+                              OR score IS NULL OR time IS NULL) AS incomplete
+      FROM p GROUP BY run_date),
+pg AS (SELECT run_date, count(*) AS p_rows,
+              count(*) FILTER (WHERE id IS NULL OR posted_at IS NULL) AS p_nulls,
+              count(*) FILTER (WHERE id IS NULL OR length("by") > 255 OR length(domain) > 255
+                               OR length(story_type) > 50 OR score < -2147483648
+                               OR score > 2147483647) AS violations
+       FROM t GROUP BY run_date),
+ok AS (SELECT g.run_date FROM g JOIN pg USING (run_date)
+       WHERE n >= 400 AND n - ids <= 0 AND incomplete * 10 <= n
+         AND p_rows >= 300 AND p_nulls = 0 AND violations = 0),
+ins AS (SELECT * FROM (
+          SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_date, landed_at, payload) AS rn
+          FROM t WHERE id IS NOT NULL AND run_date IN (SELECT run_date FROM ok))
+        WHERE rn = 1 AND id NOT IN (SELECT id FROM stored_stories))
+SELECT id, title, "by", score, posted_at, hour_posted, domain, story_type FROM stored_stories
+UNION ALL
+SELECT id, title, "by", CAST(score AS INTEGER), posted_at, hour_posted, domain, story_type FROM ins
+"""
+
+
+def _sqls():
+    from storylens.operators.ingest import HYDRATE_CANDIDATES_SQL
+    from storylens.operators.transform import transformed_sql
+    from storylens.sources.landing import LANDING_STATUS_SQL, PARSED_LANDING_SQL
+    backfill = _gated_load_sql(PARSED_LANDING_SQL, transformed_sql(PARSED_LANDING_SQL))
+    day = "(SELECT max(CAST(timezone('UTC', pulled_at) AS DATE)) FROM feed_pulls)"
+    # D's landing: the landed rows when ingestion skips, else the stories it fetched
+    # (no landing at all when it fetched fewer than 300).
+    landing = f"""
+SELECT * FROM (
+  SELECT run_date, landed_at, payload, id, type, title, "by", score, time, url, readable
+  FROM ({PARSED_LANDING_SQL})
+  WHERE run_date = {day}
+    AND (SELECT coalesce(bool_or(can_skip), false) FROM ({LANDING_STATUS_SQL})
+         WHERE run_date = {day})
+  UNION ALL
+  SELECT run_date, NULL::TIMESTAMPTZ, NULL::VARCHAR, id, type, title, "by", score, time, url, true
+  FROM ({HYDRATE_CANDIDATES_SQL})
+  WHERE run_date = {day}
+    AND NOT (SELECT coalesce(bool_or(can_skip), false) FROM ({LANDING_STATUS_SQL})
+             WHERE run_date = {day})
+    AND (SELECT count(*) FROM ({HYDRATE_CANDIDATES_SQL}) WHERE run_date = {day}) >= 300)
+"""
+    run = _gated_load_sql(landing, transformed_sql(landing))
+    return backfill, run
+
+
+BACKFILL_RUNS_SQL, DAILY_RUN_SQL = _sqls()
