@@ -149,83 +149,27 @@ def load_stories(batch: DataFrame, table_path: str, load_run_date=None) -> LoadR
     from storylens.sources import storage
 
     spark = batch.sparkSession
-    report = conform_report(batch).first().asDict()
-    violations = {k: report[k] for k in report if k not in ("batch_rows", "ok")}
-    existing = storage.read_stories_table(spark, table_path)
-    before = existing.count()
-    if not report["ok"]:
-        return LoadResult(False, before, 0, report["batch_rows"], before, violations)
-    load_date = (F.lit(load_run_date).cast("date") if load_run_date is not None
-                 else F.col("run_date"))
-    observation = Observation("load")
-    to_write = new_rows(batch, existing).select(
-        *[F.col("score").cast("int").alias("score") if c == "score" else F.col(c)
-          for c in STORY_COLUMNS],
-        load_date.alias("load_run_date"))
-    to_write = to_write.observe(observation, F.count(F.lit(1)).alias("inserted"))
-    storage.append_stories(to_write, table_path)
-    inserted = int(observation.get.get("inserted", 0) or 0)
-    return LoadResult(True, before, inserted, report["batch_rows"] - inserted, before + inserted,
-                      violations)
-
-
-# --- Reference SQL (DuckDB), used as tests -----------------------------------------------
-
-_LOADABLE_DATES_SQL = """
-SELECT run_date FROM ({t}) GROUP BY run_date
-HAVING count(*) FILTER (WHERE id IS NULL OR length("by") > 255 OR length(domain) > 255
-                        OR length(story_type) > 50
-                        OR score < -2147483648 OR score > 2147483647) = 0"""
-
-
-def _sqls(batch: str):
-    conform = f"""
-SELECT count(*) AS batch_rows,
-       count(*) FILTER (WHERE id IS NULL) AS null_ids,
-       count(*) FILTER (WHERE length("by") > 255) AS long_by,
-       count(*) FILTER (WHERE length(domain) > 255) AS long_domain,
-       count(*) FILTER (WHERE length(story_type) > 50) AS long_story_type,
-       count(*) FILTER (WHERE score < -2147483648 OR score > 2147483647) AS score_overflow
-FROM ({batch})"""
-    conform_ok = f"""
-SELECT *, null_ids = 0 AND long_by = 0 AND long_domain = 0 AND long_story_type = 0
-          AND score_overflow = 0 AS ok
-FROM ({conform})"""
-    firsts = f"""
-SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_date, landed_at, payload) AS rn
-  FROM ({batch}) WHERE id IS NOT NULL)
-WHERE rn = 1 AND id NOT IN (SELECT id FROM stored_stories WHERE id IS NOT NULL)"""
-    new_rows = f"""
-SELECT id, run_date, title, "by", TRY_CAST(score AS INTEGER) AS score, posted_at, hour_posted,
-       domain, story_type
-FROM ({firsts})"""
-    audit = f"""
-WITH c AS ({conform_ok}),
-b AS (SELECT count(*) AS before FROM stored_stories),
-n AS (SELECT count(*) AS new_ids FROM ({firsts}))
-SELECT before AS rows_before,
-       CASE WHEN ok THEN new_ids ELSE 0 END AS inserted,
-       batch_rows - CASE WHEN ok THEN new_ids ELSE 0 END AS skipped,
-       before + CASE WHEN ok THEN new_ids ELSE 0 END AS rows_after
-FROM c, b, n"""
-    loaded = f"""
-SELECT id, title, "by", score, posted_at, hour_posted, domain, story_type FROM stored_stories
-UNION ALL
-SELECT id, title, "by", CAST(score AS INTEGER), posted_at, hour_posted, domain, story_type
-FROM ({firsts}) WHERE (SELECT ok FROM ({conform_ok}))"""
-    return conform_ok, new_rows, audit, loaded
-
-
-def _all_sqls():
-    from storylens.operators.transform import TRANSFORMED_LANDING_SQL as t
-    loadable = (f"SELECT * FROM ({t}) WHERE run_date IN "
-                f"({_LOADABLE_DATES_SQL.format(t=t)})")
-    conform, new_rows, _, _ = _sqls(t)
-    _, _, audit, loaded = _sqls(loadable)
-    return conform, new_rows, audit, loaded
-
-
-# conform_report and new_story_rows cover every run date; load_audit and
-# load_new_stories cover the run dates whose own rows conform.
-CONFORM_REPORT_SQL, NEW_STORY_ROWS_SQL, LOAD_AUDIT_SQL, LOAD_NEW_STORIES_SQL = _all_sqls()
+    # Validation and the append both read the batch: keep it for this load only
+    # (lost blocks are recomputed from the lineage).
+    batch = batch.persist()
+    try:
+        report = conform_report(batch).first().asDict()
+        violations = {k: report[k] for k in report if k not in ("batch_rows", "ok")}
+        existing = storage.read_stories_table(spark, table_path)
+        before = existing.count()
+        if not report["ok"]:
+            return LoadResult(False, before, 0, report["batch_rows"], before, violations)
+        load_date = (F.lit(load_run_date).cast("date") if load_run_date is not None
+                     else F.col("run_date"))
+        observation = Observation("load")
+        to_write = new_rows(batch, existing).select(
+            *[F.col("score").cast("int").alias("score") if c == "score" else F.col(c)
+              for c in STORY_COLUMNS],
+            load_date.alias("load_run_date"))
+        to_write = to_write.observe(observation, F.count(F.lit(1)).alias("inserted"))
+        storage.append_stories(to_write, table_path)
+        inserted = int(observation.get.get("inserted", 0) or 0)
+        return LoadResult(True, before, inserted, report["batch_rows"] - inserted,
+                          before + inserted, violations)
+    finally:
+        batch.unpersist()

@@ -38,7 +38,8 @@ from storylens.operators import load as load_ops
 from storylens.operators import quality, rollup, transform
 from storylens.plans import ingest as ingest_plan
 from storylens.plans.warehouse import Warehouse
-from storylens.schemas import DAILY_STATS_COLUMNS, QUALITY_REPORT, STORY_COLUMNS
+from storylens.schemas import (DAILY_STATS_COLUMNS, PROCESSED, QUALITY_REPORT, RAW_FIELDS,
+                               STORY_COLUMNS)
 from storylens.session import path_exists
 from storylens.sources import landing as landing_src
 from storylens.sources import storage
@@ -110,21 +111,30 @@ def daily_run(spark: SparkSession, wh: Warehouse, pulls: DataFrame, items: DataF
     if ingested.failed:
         return stop("ingest")
     day = ingest_plan.landing_for(spark, landed, wh.landing_root, run_date)
-
-    rows, ok = _stage(spark, "raw", lambda: quality.check_raw(landing_src.read_landing(day),
-                                                               as_of))
+    # The raw gate, the transform and the load all read D's parsed rows: parse
+    # them once and keep them for this run (lost blocks are recomputed).
+    parsed = landing_src.parse_payloads(day, keep_payload=True).persist()
+    try:
+        return _gated_steps(spark, wh, run_date, as_of, parsed, result, stop)
+    finally:
+        parsed.unpersist()
+
+
+def _gated_steps(spark: SparkSession, wh: Warehouse, run_date: dt.date, as_of, parsed: DataFrame,
+                 result: RunResult, stop) -> RunResult:
+    raw_rows = parsed.select("run_date", "landed_at", *[n for n, _ in RAW_FIELDS], "readable")
+    rows, ok = _stage(spark, "raw", lambda: quality.check_raw(raw_rows, as_of))
     result.reports += rows
     if not ok:
         return stop("raw")
 
-    parsed = landing_src.parse_payloads(day, keep_payload=True)
     batch = transform.transform_stories(parsed, keep=("run_date", "landed_at", "payload"))
     storage.write_processed(batch.drop("landed_at", "payload"), wh.processed_root)
 
     def processed_report() -> DataFrame:
         exists = storage.processed_exists(spark, wh.processed_root, run_date)
         rows_d = (storage.read_processed(spark, wh.processed_root, run_date) if exists
-                  else spark.createDataFrame([], storage.PROCESSED))
+                  else spark.createDataFrame([], PROCESSED))
         return quality.check_processed(rows_d, exists)
 
     rows, ok = _stage(spark, "processed", processed_report)
