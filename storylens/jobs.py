@@ -11,6 +11,7 @@ Jobs that write go to a fresh folder under the session's checkpoint root.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,10 +165,22 @@ def daily_stats_all_dates(spark: SparkSession, root: str) -> DataFrame:
     return rollup.daily_stats(stories)
 
 
-def daily_stats_upsert(spark: SparkSession, root: str, dates=None) -> DataFrame:
-    """daily_stats after recomputing ``dates`` (default: every stored posting date)."""
+def daily_stats_upsert(spark: SparkSession, root: str, dates=None, stats_path: str | None = None,
+                       table_name: str | None = None) -> DataFrame:
+    """Recompute ``dates`` (default: every stored posting date) and upsert them.
+
+    The upsert goes to a daily_stats table registered in the session catalog:
+    ``stats_path`` if given, else a copy of the stored table in a fresh
+    folder.  The returned rows are the table as its readers see it.
+    """
     stories, stats = _tables(spark, root, "stored_stories", "daily_stats")
-    return rollup.upsert_daily_stats(stories, stats, dates)
+    path = stats_path or session.new_work_dir(spark, "daily_stats")
+    if stats_path is None:
+        storage.create_daily_stats_table(stats, path)
+    name = table_name or f"daily_stats_{uuid.uuid4().hex[:12]}"
+    storage.register_daily_stats(spark, path, name)
+    storage.upsert_daily_stats(spark, rollup.daily_stats(stories, dates), path, name)
+    return spark.table(name).select(*rollup.DAILY_STATS_COLUMNS)
 
 
 def replace_stats_by_date(spark: SparkSession, root: str, dates=None) -> DataFrame:

@@ -107,15 +107,50 @@ def read_daily_stats_table(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*DAILY_STATS_COLUMNS)
 
 
-def upsert_daily_stats(spark: SparkSession, updates: DataFrame, path: str) -> None:
+def upsert_daily_stats(spark: SparkSession, updates: DataFrame, path: str,
+                       table_name: str | None = None) -> None:
     """Insert or replace the rows of the dates in ``updates``; other dates stay.
 
     Dynamic partition overwrite replaces only the ``stat_date`` partitions
-    present in ``updates`` (an empty update replaces nothing).  The table's
-    cached file listing is refreshed so readers see the new dates.
+    present in ``updates`` (an empty update replaces nothing).  Cached file
+    listings are refreshed, and when the table is registered in the catalog
+    (see :func:`ensure_tables`) its partitions are recovered, so readers see
+    the new dates.
     """
     _dynamic_overwrite(updates.select(*DAILY_STATS_COLUMNS), path, "stat_date")
     spark.catalog.refreshByPath(path)
+    if table_name:
+        spark.catalog.recoverPartitions(table_name)
+        spark.catalog.refreshTable(table_name)
+
+
+def ensure_tables(spark: SparkSession, stories_path: str, daily_stats_path: str,
+                  database: str | None = None) -> tuple[str, str]:
+    """Register the stories and daily_stats folders as catalog tables if absent.
+
+    Returns the two qualified table names.  The daily_stats table is
+    partitioned by ``stat_date``; partitions written by path become visible
+    after :func:`upsert_daily_stats` recovers them.
+    """
+    prefix = f"{database}." if database else ""
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    stories, stats = f"{prefix}stories", f"{prefix}daily_stats"
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {stories}
+        (id BIGINT, title STRING, `by` STRING, score INT, posted_at TIMESTAMP,
+         hour_posted INT, domain STRING, story_type STRING, {LOAD_DATE} DATE)
+        USING parquet LOCATION '{stories_path}'""")
+    register_daily_stats(spark, daily_stats_path, stats)
+    return stories, stats
+
+
+def register_daily_stats(spark: SparkSession, path: str, table_name: str) -> None:
+    """Register a daily_stats folder (partitioned by ``stat_date``) as a catalog table."""
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {table_name}
+        (total_stories INT, avg_score DOUBLE, top_domain STRING, most_active_author STRING,
+         stat_date DATE)
+        USING parquet PARTITIONED BY (stat_date) LOCATION '{path}'""")
+    spark.catalog.recoverPartitions(table_name)
 
 
 # --- exports -----------------------------------------------------------------------------

@@ -122,3 +122,32 @@ def test_hydrate_and_audit(spark):
     assert (audit[d1]["unique_ids"], audit[d1]["fetched"], audit[d1]["too_few"]) == (
         103, 2, False)
     assert audit[d2]["no_ids"] and audit[d3]["no_ids"] and audit[d3]["unique_ids"] == 0
+
+
+def test_csv_export_round_trip_keeps_awkward_titles(spark, tmp_path):
+    from storylens.schemas import RAW_FIELDS, WIDE_EXTRA_FIELDS
+    # A made-up title with a comma, a quote and a line break.
+    items = [{"id": 1, "type": "story", "title": 'a, "quoted"\nsecond line', "by": "ann",
+              "score": 1, "time": 1704672000, "url": "https://a.example/"}]
+    parsed = landing.parse_payloads(landing_rows(spark, items),
+                                    fields=(*RAW_FIELDS, *WIDE_EXTRA_FIELDS))
+    wide = transform.transform_stories_wide(parsed)
+    path = str(tmp_path / "wide")
+    storage.export_csv(wide, path)
+    back = storage.read_csv_export(spark, path, wide.schema).first()
+    assert back["title"] == 'a, "quoted"\nsecond line' and back["domain"] == "a.example"
+    header = next(p for p in (tmp_path / "wide").iterdir() if p.suffix == ".csv").read_text()
+    assert header.splitlines()[0].startswith("id,type,title,by,score")
+
+
+def test_upsert_is_visible_through_the_catalog(spark, tmp_path):
+    from storylens.operators import rollup
+    path = str(tmp_path / "stats")
+    first = _batch(spark, GOLDEN_ITEMS[:2])
+    storage.create_daily_stats_table(rollup.daily_stats(first), path)
+    storage.register_daily_stats(spark, path, "stats_visibility_check")
+    before = spark.table("stats_visibility_check").count()
+    storage.upsert_daily_stats(spark, rollup.daily_stats(_batch(spark, GOLDEN_ITEMS)), path,
+                               "stats_visibility_check")
+    after = spark.table("stats_visibility_check").collect()
+    assert before == 1 and len(after) == 3
