@@ -64,51 +64,61 @@ def ranked_top_stories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def type_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Stories and mean score per story type, most frequent first."""
     (stories,) = _tables(spark, root, "stored_stories")
     return analytics.type_distribution(stories)
 
 
 def hour_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Stories and mean score per posting hour, in hour order."""
     (stories,) = _tables(spark, root, "stored_stories")
     return analytics.hour_distribution(stories)
 
 
 def hours_by_score(spark: SparkSession, root: str) -> DataFrame:
+    """Every posting hour with its posts and mean score, best average first."""
     (stories,) = _tables(spark, root, "stored_stories")
     return analytics.hours_by_score(stories)
 
 
 def best_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The posting hour with the highest mean score (earliest hour on ties)."""
     (stories,) = _tables(spark, root, "stored_stories")
     return analytics.best_hour(stories)
 
 
 def top_domains(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen most frequent non-empty domains with counts and mean scores."""
     (stories,) = _tables(spark, root, "stored_stories")
     return analytics.top_domains(stories, 15)
 
 
 def popular_domains(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen most frequent domains, keeping the empty domain as a group."""
     (stories,) = _tables(spark, root, "stored_stories")
     return analytics.popular_domains(stories, 15)
 
 
 def top_authors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty authors with most stories, with mean and highest score."""
     (stories,) = _tables(spark, root, "stored_stories")
     return analytics.top_authors(stories, 20)
 
 
 def overview_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Headline row: stories, mean score, highest score, distinct authors."""
     (stories,) = _tables(spark, root, "stored_stories")
     return analytics.overview(stories)
 
 
 def weekday_hour_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and mean score by weekend flag and UTC posting hour."""
     (stories,) = _tables(spark, root, "stored_stories")
     return analytics.weekday_hour_scores(stories)
 
 
 def recent_date_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Stories per posting date for the seven latest dates with stories."""
     (stories,) = _tables(spark, root, "stored_stories")
     return analytics.recent_date_distribution(stories, 7)
 
@@ -127,11 +137,13 @@ def author_activity_by_week(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The thirty newest stored daily statistics rows, newest first."""
     (stats,) = _tables(spark, root, "daily_stats")
     return analytics.recent_daily_stats(stats, 30)
 
 
 def latest_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored daily statistics row, if any."""
     (stats,) = _tables(spark, root, "daily_stats")
     return analytics.latest_daily_stats(stats)
 
@@ -146,21 +158,25 @@ def stats_for_date(spark: SparkSession, root: str, day=None) -> DataFrame:
 # --- daily roll-up --------------------------------------------------------------------
 
 def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Stories and rounded mean score per posting date."""
     (stories,) = _tables(spark, root, "stored_stories")
     return rollup.daily_metrics(stories)
 
 
 def daily_top_domain(spark: SparkSession, root: str) -> DataFrame:
+    """The leading non-empty domain of each posting date and its count."""
     (stories,) = _tables(spark, root, "stored_stories")
     return rollup.daily_top_domain(stories)
 
 
 def daily_top_author(spark: SparkSession, root: str) -> DataFrame:
+    """The most active author of each posting date and its count."""
     (stories,) = _tables(spark, root, "stored_stories")
     return rollup.daily_top_author(stories)
 
 
 def daily_stats_all_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The five-column daily roll-up of every posting date, not written anywhere."""
     (stories,) = _tables(spark, root, "stored_stories")
     return rollup.daily_stats(stories)
 
@@ -184,21 +200,25 @@ def daily_stats_upsert(spark: SparkSession, root: str, dates=None, stats_path: s
 
 
 def replace_stats_by_date(spark: SparkSession, root: str, dates=None) -> DataFrame:
+    """Stored statistics with recomputed dates replacing theirs (metrics joined with leaders)."""
     stories, stats = _tables(spark, root, "stored_stories", "daily_stats")
     return rollup.replace_stats_by_date(stories, stats, dates)
 
 
 def daily_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stories and mean score per posting date and story type."""
     (stories,) = _tables(spark, root, "stored_stories")
     return rollup.daily_type_counts(stories)
 
 
 def daily_domain_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stories and mean score per posting date and non-empty domain."""
     (stories,) = _tables(spark, root, "stored_stories")
     return rollup.daily_domain_counts(stories)
 
 
 def stale_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Stored statistics against a fresh computation, date by date, with a status."""
     stories, stats = _tables(spark, root, "stored_stories", "daily_stats")
     return rollup.stale_daily_stats(stories, stats)
 
@@ -206,16 +226,19 @@ def stale_daily_stats(spark: SparkSession, root: str) -> DataFrame:
 # --- approximate answers for very large tables -----------------------------------------
 
 def approx_unique_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct authors of the stories table (HLL sketch, ~0.8% error)."""
     (stories,) = _tables(spark, root, "stored_stories")
     return approx.unique_authors(stories)
 
 
 def approx_daily_unique_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Exact stories and estimated distinct authors per posting date."""
     (stories,) = _tables(spark, root, "stored_stories")
     return approx.daily_unique_authors(stories)
 
 
 def approx_top_domains(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen most frequent domains from a bounded-memory frequent-items sketch."""
     (stories,) = _tables(spark, root, "stored_stories")
     return approx.top_domains(stories, 15)
 
@@ -244,41 +267,49 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corrupt_landing_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows that cannot be read with the fixed schema, with the reason."""
     (landed,) = _tables(spark, root, "landed_items")
     return landing_src.corrupt_rows(landed)
 
 
 def landing_status(spark: SparkSession, root: str) -> DataFrame:
+    """Readable and unreadable rows per run date and whether extraction may be skipped."""
     (landed,) = _tables(spark, root, "landed_items")
     return landing_src.landing_status(landed, 400)
 
 
 def duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids seen on more than one landed row of a run date, with how often."""
     (landed,) = _tables(spark, root, "landed_items")
     return landing_audit.duplicate_ids(landing_src.read_landing(landed))
 
 
 def incomplete_landing_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows lacking a required field, naming the missing fields."""
     (landed,) = _tables(spark, root, "landed_items")
     return landing_audit.incomplete_rows(landing_src.read_landing(landed))
 
 
 def domain_rule_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    """Landed URLs for which the two domain rules give different domains."""
     (landed,) = _tables(spark, root, "landed_items")
     return landing_audit.domain_rule_disagreements(landing_src.read_landing(landed))
 
 
 def score_drift_across_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed story: first and last landed score and the stored score."""
     landed, stored = _tables(spark, root, "landed_items", "stored_stories")
     return landing_audit.score_drift(landed_stories(landed), stored)
 
 
 def landing_coverage_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date: rows, readable rows, distinct and new ids, stale and late rows."""
     landed, stored = _tables(spark, root, "landed_items", "stored_stories")
     return landing_audit.coverage_by_run(landing_src.read_landing(landed), stored)
 
 
 def late_landed_stories(spark: SparkSession, root: str) -> DataFrame:
+    """New stories first landed after their posting date, with how many days late."""
     landed, stored = _tables(spark, root, "landed_items", "stored_stories")
     return landing_audit.late_landed(landed_stories(landed), stored)
 
@@ -326,12 +357,14 @@ def processed_partition_read(spark: SparkSession, root: str, run_date=None,
 
 
 def type_counts(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Rows per story type among one run date's processed rows."""
     (landed,) = _tables(spark, root, "landed_items")
     day = _run_date(landed, run_date)
     return analytics.type_counts(landed_stories(landed, day))
 
 
 def null_counts(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """NULL count and share per column of one run date's processed rows."""
     (landed,) = _tables(spark, root, "landed_items")
     day = _run_date(landed, run_date)
     rows = landed_stories(landed, day).select(*STORY_COLUMNS)
@@ -367,6 +400,7 @@ def check_processed_stories(spark: SparkSession, root: str, run_date=None) -> Da
 
 
 def check_loaded_stories(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded-stage checks over the whole stories table."""
     (stored,) = _tables(spark, root, "stored_stories")
     return quality.check_loaded(stored)
 
@@ -409,6 +443,7 @@ def load_audit(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
 
 
 def new_story_rows(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
+    """The rows a load of the given run dates (default: all) would insert."""
     landed, stored = _tables(spark, root, "landed_items", "stored_stories")
     return load.new_story_rows(landed_stories(landed, run_dates), stored)
 
@@ -435,31 +470,37 @@ def load_new_stories(spark: SparkSession, root: str, run_dates=None,
 # --- feeds and ingestion ---------------------------------------------------------------------
 
 def feed_heads(spark: SparkSession, root: str) -> DataFrame:
+    """The leading positions of every successful feed pull."""
     (pulls,) = _tables(spark, root, "feed_pulls")
     return ingest.feed_heads(pulls)
 
 
 def candidate_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ids named by each date's latest successful pull of each feed."""
     (pulls,) = _tables(spark, root, "feed_pulls")
     return ingest.candidate_ids(pulls)
 
 
 def hydrate_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Each date's candidate ids that exist in the item source as stories."""
     pulls, items = _tables(spark, root, "feed_pulls", "item_store")
     return ingest.hydrate(ingest.candidate_ids(pulls), items)
 
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per pull date: candidate ids, stories fetched, failures and the two stop flags."""
     pulls, items = _tables(spark, root, "feed_pulls", "item_store")
     return ingest.ingest_audit(pulls, items)
 
 
 def unfetched_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate ids that did not become stories, with the reason."""
     pulls, items = _tables(spark, root, "feed_pulls", "item_store")
     return ingest.unfetched(ingest.candidate_ids(pulls), items)
 
 
 def feed_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date, how many candidate ids each combination of feeds contributed."""
     (pulls,) = _tables(spark, root, "feed_pulls")
     return ingest.feed_overlap(pulls)
 
@@ -471,6 +512,7 @@ def top_feed_rank_vs_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def story_peak_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Per item in the top feed: best position, first and last seen, pulls listing it."""
     (pulls,) = _tables(spark, root, "feed_pulls")
     return ingest.story_peak_rank(pulls)
 
