@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylens.functions import columns as C
-from storylens.operators.transform import with_author, with_domain
+from storylens.operators.transform import posted_since, with_author, with_domain
 
 
 def _as_of(as_of) -> Column:
@@ -44,8 +44,7 @@ def ranked_top_stories(stories: DataFrame, n: int = 20) -> DataFrame:
 
 def top_recent_stories(stories: DataFrame, as_of, days: int = 7, n: int = 10) -> DataFrame:
     """Highest scores posted since midnight ``days`` before ``as_of``'s date (no upper bound)."""
-    since = F.date_sub(F.to_date(_as_of(as_of)), days).cast("timestamp")
-    recent = stories.where(F.col("posted_at") >= since)
+    recent = posted_since(stories, _as_of(as_of), days)
     return _by_score(recent).limit(n).select(
         "title", "score", F.col("by").alias("author"), "domain")
 
@@ -119,6 +118,12 @@ def weekday_hour_scores(stories: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("posts"), F.avg("score").alias("avg_score"))
 
 
+def repeated_ids(df: DataFrame) -> DataFrame:
+    """``id, cnt`` for every id on more than one row (a partially combined count per id)."""
+    return (df.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
+            .where(F.col("cnt") > 1))
+
+
 def recent_date_distribution(stories: DataFrame, n: int = 7) -> DataFrame:
     """Rows per posting date for the ``n`` latest dates that have stories."""
     rows = stories.where(F.col("posted_at").isNotNull())

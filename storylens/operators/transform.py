@@ -10,7 +10,7 @@ with the JSON parse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storylens.functions import columns as C
@@ -40,6 +40,20 @@ def with_author(stories: DataFrame) -> DataFrame:
     return stories.where(F.col("by").isNotNull())
 
 
+def posted_on(stories: DataFrame, day) -> DataFrame:
+    """Stories posted on one UTC date, as a timestamp range the scan can push down."""
+    start = F.lit(day).cast("date").cast("timestamp")
+    end = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp")
+    return stories.where((F.col("posted_at") >= start) & (F.col("posted_at") < end))
+
+
+def posted_since(stories: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Stories posted at or after midnight ``days`` before ``as_of``'s date; no upper bound."""
+    ts = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
+    since = F.date_sub(F.to_date(ts), days).cast("timestamp")
+    return stories.where(F.col("posted_at") >= since)
+
+
 def transform_stories(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Scheduled transform: typed story rows from parsed raw items.
 

@@ -172,6 +172,25 @@ def read_landing_json(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_json_array_files(spark: SparkSession, path: str, run_date) -> DataFrame:
+    """Read landing files that hold one JSON array of items each, as landing rows.
+
+    Older landings were written as a single indented array per run date.  A
+    multi-line JSON file cannot be split, so each file is one task; the
+    array is exploded into one landing row per element, re-serialized with
+    ``to_json`` of the element as a variant so that every field keeps its
+    JSON type for the readability checks.  New landings are JSON Lines
+    (:func:`write_landing_json`), which split freely.
+    """
+    files = spark.read.text(path, wholetext=True)
+    elements = files.select(
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.explode_outer(F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>"))
+        .alias("item"))
+    return elements.select(F.lit(run_date).cast("date").alias("run_date"), "landed_at",
+                           F.to_json("item").alias("payload"))
+
+
 def items_as_landing(items: DataFrame, landed_at: Column | None = None) -> DataFrame:
     """Turn typed item rows (with ``run_date``) into landing rows with JSON payloads."""
     cols = [c for c in items.columns if c != "run_date"]

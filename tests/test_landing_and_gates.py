@@ -157,3 +157,24 @@ def test_strict_domain_filter_reaches_scan_as_range(spark, tmp_path):
     df = spark.read.parquet(path).where(F.to_date("posted_at") == F.lit("2024-01-06").cast("date"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "posted_at" in plan
+
+
+def test_json_array_landing_files(spark, tmp_path):
+    # A made-up legacy landing: one indented JSON array in one file.
+    text = '[\n  {"id": 1, "title": "a", "score": 2},\n  {"id": "2", "title": "b"},\n  {"id": 3}\n]'
+    (tmp_path / "raw.json").write_text(text)
+    rows = landing.read_json_array_files(spark, str(tmp_path), dt.date(2024, 1, 8))
+    parsed = landing.parse_payloads(rows).collect()
+    got = sorted(((r["id"], r["readable"]) for r in parsed), key=lambda x: (x[0] is None, x[0]))
+    assert got == [(1, True), (3, True), (None, False)]
+    assert all(r["run_date"] == dt.date(2024, 1, 8) for r in parsed)
+
+
+def test_posted_on_and_since(spark):
+    stories = transform.transform_stories(landing.parse_payloads(landing_rows(spark, [
+        _item(1, time=1704499199), _item(2, time=1704499200), _item(3, time=1704585599),
+        _item(4, time=1704585600)])))
+    on_day = transform.posted_on(stories, dt.date(2024, 1, 6)).select("id").collect()
+    assert sorted(r[0] for r in on_day) == [2, 3]
+    since = transform.posted_since(stories, dt.datetime(2024, 1, 13, 12, tzinfo=UTC), 7)
+    assert sorted(r[0] for r in since.select("id").collect()) == [2, 3, 4]
