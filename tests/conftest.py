@@ -42,13 +42,34 @@ def spark() -> SparkSession:
     yield s
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_views(folder: str):
+    """A DuckDB connection with one view per table of ``folder``."""
     duckdb = pytest.importorskip("duckdb")
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    con = duck_views(sf001)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_root(data_root) -> str:
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_root):
+    if not os.path.isdir(odd_root):
+        pytest.skip("no odd tables")
+    con = duck_views(odd_root)
     yield con
     con.close()
 
