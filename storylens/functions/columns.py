@@ -30,9 +30,17 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Largest magnitude of Unix seconds a microsecond timestamp can hold.
+MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
+
+
 def posted_at(time: Column | str) -> Column:
-    """Unix seconds to a timestamp (exact, no string round trip)."""
-    return F.timestamp_seconds(_c(time))
+    """Unix seconds to a timestamp (exact, no string round trip).
+
+    A time outside the timestamp range gives NULL instead of failing the job.
+    """
+    t = _c(time)
+    return F.when(F.abs(t) <= F.lit(MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(t))
 
 
 def hour_posted(ts: Column | str) -> Column:

@@ -37,6 +37,14 @@ def _violations() -> dict[str, F.Column]:
     }
 
 
+def violates_limits() -> F.Column:
+    """True for a row the stories table cannot hold (NULL id, over-long text, wide score)."""
+    cond = F.lit(False)
+    for c in _violations().values():
+        cond = cond | c
+    return cond
+
+
 def conform_report(batch: DataFrame) -> DataFrame:
     """One row counting each kind of violation that would abort loading ``batch``."""
     checks = _violations()

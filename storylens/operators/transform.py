@@ -91,12 +91,15 @@ def transform_stories_wide(items: DataFrame) -> DataFrame:
 
 # --- Reference SQL (DuckDB), used as tests -----------------------------------------------
 
+_TS_SQL = f"CASE WHEN abs(time) <= {C.MAX_TIMESTAMP_SECONDS} THEN to_timestamp(time) END"
+
+
 def transformed_sql(parsed_sql: str) -> str:
     """DuckDB query applying the scheduled transform to parsed landing rows."""
     return f"""
 SELECT run_date, landed_at, payload, id, title, "by", score,
-       to_timestamp(time) AS posted_at,
-       CAST(hour(timezone('UTC', to_timestamp(time))) AS INTEGER) AS hour_posted,
+       {_TS_SQL} AS posted_at,
+       CAST(hour(timezone('UTC', {_TS_SQL})) AS INTEGER) AS hour_posted,
        regexp_extract(url, '{C.STRICT_DOMAIN_PATTERN}', 1) AS domain,
        CASE WHEN contains(title, 'Show HN') THEN 'Show HN'
             WHEN contains(title, 'Ask HN') THEN 'Ask HN' ELSE 'Article' END AS story_type
@@ -108,9 +111,9 @@ def wide_sql(parsed_sql: str) -> str:
     """DuckDB query applying the wide export's transform to parsed landing rows."""
     return f"""
 SELECT id, type, title, "by", score, time, url, text, descendants,
-       to_timestamp(time) AS posted_at,
-       CAST(hour(timezone('UTC', to_timestamp(time))) AS INTEGER) AS hour_posted,
-       coalesce(isodow(timezone('UTC', to_timestamp(time))) >= 6, false) AS is_weekend,
+       {_TS_SQL} AS posted_at,
+       CAST(hour(timezone('UTC', {_TS_SQL})) AS INTEGER) AS hour_posted,
+       coalesce(isodow(timezone('UTC', {_TS_SQL})) >= 6, false) AS is_weekend,
        regexp_extract(url, '{C.AUTHORITY_PATTERN}', 1) AS domain,
        CASE WHEN contains(title, 'Show HN') THEN 'Show HN'
             WHEN contains(title, 'Ask HN') THEN 'Ask HN' ELSE 'Article' END AS story_type

@@ -8,7 +8,6 @@ temporary folder, a cluster session without one is refused.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,21 +30,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, app_name: str = "storylens",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
     ``master`` is only set when given, so ``spark-submit`` decides on a
-    cluster.  Extra keyword settings use underscores for dots.
+    cluster; ``conf`` adds or overrides settings.
     """
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    for key, value in SESSION_DEFAULTS.items():
+    for key, value in {**SESSION_DEFAULTS, **(conf or {})}.items():
         builder = builder.config(key, value)
-    if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in conf.items():
-        builder = builder.config(key.replace("_", "."), value)
     return configure(builder.getOrCreate())
 
 
@@ -83,21 +78,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/storylens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can test a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        return bool(fs.exists(jpath))
-    except Exception:
-        return os.path.exists(local_path(path))
+    return bool(fs.exists(jpath))

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from storylens.functions import columns as C
-from storylens.operators import rollup, transform
+from storylens.operators import load, rollup, transform
 from storylens.schemas import LANDING, STORY, STORY_COLUMNS
 from storylens.session import path_exists
 from storylens.sources import landing as landing_src
@@ -66,7 +66,8 @@ def load_batch(batch: DataFrame, batch_id: int, stories_path: str, set_aside_dir
                batch_log_dir: str) -> None:
     """Load one micro-batch of landing rows into the stories table (insert-only).
 
-    Unreadable and untitled rows drop out; rows with a NULL id are written to
+    Unreadable and untitled rows drop out; rows the table cannot hold (a
+    NULL id, or text or a score beyond the table's limits) are written to
     ``set_aside_dir/batch_id=<n>``.  Of the others, each id's earliest arrival
     that the table does not hold yet is first written to
     ``batch_log_dir/batch_id=<n>`` (a write-ahead log of the batch, reused
@@ -81,10 +82,10 @@ def load_batch(batch: DataFrame, batch_id: int, stories_path: str, set_aside_dir
         # Two writes read the batch's rows; keep them for this batch only.
         rows = transform.transform_stories(parsed, keep=ARRIVAL_ORDER).persist()
         try:
-            (rows.where(F.col("id").isNull()).write.mode("overwrite")
+            (rows.where(load.violates_limits()).write.mode("overwrite")
              .parquet(f"{set_aside_dir.rstrip('/')}/batch_id={batch_id}"))
             existing = storage.read_stories_table(spark, stories_path)
-            fresh = first_arrivals(rows.where(F.col("id").isNotNull())).join(
+            fresh = first_arrivals(rows.where(~load.violates_limits())).join(
                 existing.select("id"), "id", "left_anti")
             (fresh.select(*[F.col("score").cast("int").alias("score") if c == "score"
                             else F.col(c) for c in STORY_COLUMNS], "landed_at", "run_date")

@@ -136,3 +136,9 @@ def test_repartitioning_changes_no_result(spark):
     a = sorted(map(tuple, rollup.daily_stats(stories).collect()))
     b = sorted(map(tuple, rollup.daily_stats(stories.repartition(5, "id")).collect()))
     assert a == b
+
+
+def test_time_beyond_the_timestamp_range_gives_null(spark):
+    df = spark.createDataFrame([(1704672000,), (9_000_000_000_000_000,), (None,)], "time long")
+    got = [r[0] for r in df.select(C.posted_at("time")).collect()]
+    assert got[0] is not None and got[1] is None and got[2] is None
