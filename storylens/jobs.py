@@ -136,6 +136,12 @@ def author_activity_by_week(spark: SparkSession, root: str) -> DataFrame:
     return analytics.author_activity_by_week(stories)
 
 
+def newcomers_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Per posting date: stories, first-time authors, their stories, first-time domains."""
+    (stories,) = _tables(spark, root, "stored_stories")
+    return analytics.newcomers_by_date(stories)
+
+
 def recent_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """The thirty newest stored daily statistics rows, newest first."""
     (stats,) = _tables(spark, root, "daily_stats")

@@ -118,6 +118,35 @@ def weekday_hour_scores(stories: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("posts"), F.avg("score").alias("avg_score"))
 
 
+def newcomers_by_date(stories: DataFrame) -> DataFrame:
+    """Per UTC posting date: stories, authors and domains seen for the first time that day.
+
+    Only aggregates, each partially combined before its shuffle, so a prolific
+    author or domain costs one row per map task: stories per (author, day),
+    then each author's first day and that day's count as
+    ``min(struct(day, count))``, then counts per first day.
+    ``stories_by_new_authors`` is the day's stories by first-time authors.
+    """
+    rows = stories.where(F.col("posted_at").isNotNull()).withColumn(
+        "stat_date", C.posted_date("posted_at"))
+    author_days = rows.where(F.col("by").isNotNull()).groupBy("by", "stat_date").agg(
+        F.count(F.lit(1)).alias("n"))
+    first_author = author_days.groupBy("by").agg(F.min(F.struct("stat_date", "n")).alias("f"))
+    new_authors = first_author.groupBy(F.col("f.stat_date").alias("stat_date")).agg(
+        F.count(F.lit(1)).alias("new_authors"),
+        F.sum("f.n").alias("stories_by_new_authors"))
+    first_domain = rows.where(F.col("domain").isNotNull() & (F.col("domain") != "")).groupBy(
+        "domain").agg(F.min("stat_date").alias("stat_date"))
+    new_domains = first_domain.groupBy("stat_date").agg(F.count(F.lit(1)).alias("new_domains"))
+    per_day = rows.groupBy("stat_date").agg(F.count(F.lit(1)).alias("stories"))
+    out = per_day.join(new_authors, "stat_date", "left").join(new_domains, "stat_date", "left")
+    return out.select("stat_date", "stories",
+                      F.coalesce("new_authors", F.lit(0)).alias("new_authors"),
+                      F.coalesce("stories_by_new_authors", F.lit(0)).cast("long")
+                      .alias("stories_by_new_authors"),
+                      F.coalesce("new_domains", F.lit(0)).alias("new_domains"))
+
+
 def repeated_ids(df: DataFrame) -> DataFrame:
     """``id, cnt`` for every id on more than one row (a partially combined count per id)."""
     return (df.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
@@ -283,3 +312,18 @@ SELECT "by" AS author, CAST(date_trunc('week', timezone('UTC', posted_at)) AS DA
 FROM stored_stories WHERE "by" IS NOT NULL AND posted_at IS NOT NULL
 GROUP BY 1, 2
 """
+
+NEWCOMERS_BY_DATE_SQL = """
+WITH r AS (SELECT *, CAST(timezone('UTC', posted_at) AS DATE) AS stat_date
+           FROM stored_stories WHERE posted_at IS NOT NULL),
+fa AS (SELECT "by", min(stat_date) AS first_date FROM r WHERE "by" IS NOT NULL GROUP BY "by"),
+fd AS (SELECT domain, min(stat_date) AS first_date FROM r
+       WHERE domain IS NOT NULL AND domain <> '' GROUP BY domain)
+SELECT d.stat_date, d.stories,
+       coalesce((SELECT count(*) FROM fa WHERE fa.first_date = d.stat_date), 0) AS new_authors,
+       coalesce((SELECT count(*) FROM r JOIN fa USING ("by")
+                 WHERE r.stat_date = d.stat_date AND fa.first_date = d.stat_date), 0)
+         AS stories_by_new_authors,
+       coalesce((SELECT count(*) FROM fd WHERE fd.first_date = d.stat_date), 0) AS new_domains
+FROM (SELECT stat_date, count(*) AS stories FROM r GROUP BY stat_date) d
+"""

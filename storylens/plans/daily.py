@@ -296,13 +296,24 @@ def backfill_runs(spark: SparkSession, wh: Warehouse, landed: DataFrame) -> Data
     start = table.where(F.col(storage.LOAD_DATE).isNull()).select(*STORY_COLUMNS)
     parsed = stage_landing(spark, landed, f"{wh.staging_root}/typed_landing")
     plan = plan_backfill(start, wh.daily_stats(spark), parsed)
+    # The per-date outcomes and the append both need the inserted rows: keep
+    # them for this run (lost blocks are recomputed from the staged landing).
+    inserted = plan.inserted.persist()
+    try:
+        return _materialize_backfill(spark, wh, table, plan, inserted)
+    finally:
+        inserted.unpersist()
+
+
+def _materialize_backfill(spark: SparkSession, wh: Warehouse, table: DataFrame,
+                          plan: BackfillPlan, inserted: DataFrame) -> DataFrame:
     outcomes = plan.outcomes.collect()  # one row per run date
     done = {r["run_date"] for r in read_runs(spark, wh).where("completed").collect()}
     todo = sorted(r["run_date"] for r in outcomes if r["run_date"] not in done)
     if todo:
         batch = landing_src.for_run_dates(plan.batch, todo)
         storage.write_processed(batch.drop("landed_at", "payload"), wh.processed_root)
-        missing = plan.inserted.join(table.select("id"), "id", "left_anti")
+        missing = inserted.join(table.select("id"), "id", "left_anti")
         storage.append_stories(missing, wh.stories_path)
         finished = [r["run_date"] for r in outcomes if r["completed"] and r["run_date"] in todo]
         if finished:
