@@ -89,10 +89,15 @@ def coverage_by_run(parsed: DataFrame, stored: DataFrame, stale_hours: int = 48)
 
 
 def late_landed(stories: DataFrame, stored: DataFrame) -> DataFrame:
-    """New ids whose first landing came after their UTC posting date."""
-    rows = (stories.where(F.col("id").isNotNull() & F.col("posted_at").isNotNull())
-            .join(stored.select("id"), "id", "left_anti"))
-    first = rows.groupBy("id").agg(F.min(_ordered(FIRST_LANDING_ORDER, "posted_at")).alias("f"))
+    """New ids whose first landing came after their UTC posting date.
+
+    The first row per id is aggregated (partially, map-side) before the
+    anti-join with the stored ids, so an id landed very often never moves
+    all its rows into one task.
+    """
+    rows = stories.where(F.col("id").isNotNull() & F.col("posted_at").isNotNull())
+    first = (rows.groupBy("id").agg(F.min(_ordered(FIRST_LANDING_ORDER, "posted_at")).alias("f"))
+             .join(stored.select("id"), "id", "left_anti"))
     out = first.select("id", C.posted_date("f.posted_at").alias("posted_date"),
                        F.col("f.run_date").alias("first_run_date"))
     return (out.where(F.col("first_run_date") > F.col("posted_date"))
