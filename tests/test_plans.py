@@ -42,3 +42,17 @@ def test_landing_payload_is_parsed_once(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.top_domains(spark, sf001))
     assert "ReadSchema: struct<score:int,domain:string>" in plan
+
+
+@pytest.mark.parametrize("job,marker", [
+    (jobs.daily_stats_all_dates, "partial_count"),
+    (jobs.new_story_rows, "WindowGroupLimit"),
+    (jobs.late_landed_stories, "partial_min"),
+    (jobs.newcomers_by_date, "partial_min"),
+    (jobs.score_drift_across_runs, "partial_min"),
+])
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf001, job, marker):
+    plan = _plan(job(spark, sf001))
+    assert marker in plan
+    if marker == "WindowGroupLimit":
+        assert "Partial" in plan
