@@ -152,7 +152,7 @@ def _gated_steps(spark: SparkSession, wh: Warehouse, run_date: dt.date, as_of, p
         return stop("loaded")
 
     stats = rollup.daily_stats(wh.stories(spark), [run_date])
-    storage.upsert_daily_stats(spark, stats, wh.daily_stats_path)
+    storage.upsert_daily_stats(spark, stats, wh.daily_stats_path, wh.daily_stats_table)
     record_run(spark, wh, run_date, True, None, result.load.inserted, result.load.rows_after)
     return result
 
@@ -319,7 +319,8 @@ def _materialize_backfill(spark: SparkSession, wh: Warehouse, table: DataFrame,
         if finished:
             dates = spark.createDataFrame([(d,) for d in finished], "stat_date date")
             updates = stats_as_loaded(wh.stories(spark, with_load_date=True), dates)
-            storage.upsert_daily_stats(spark, updates, wh.daily_stats_path)
+            storage.upsert_daily_stats(spark, updates, wh.daily_stats_path,
+                                       wh.daily_stats_table)
         log_rows = [(r["run_date"], r["completed"], r["stopped_at"], r["inserted"],
                      r["rows_after"]) for r in outcomes if r["run_date"] in todo]
         (spark.createDataFrame(log_rows, RUN_LOG).coalesce(1).write.mode("overwrite")

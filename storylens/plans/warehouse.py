@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,7 @@ class Warehouse:
     runs_path: str
     staging_root: str
     mirror_root: str | None = None
+    catalog: dict = field(default_factory=dict, compare=False)
 
     @classmethod
     def under(cls, base: str, mirror: bool = False) -> Warehouse:
@@ -40,6 +41,20 @@ class Warehouse:
         storage.create_stories_table(stories, self.stories_path)
         storage.create_daily_stats_table(daily_stats, self.daily_stats_path)
 
+    def register(self, spark: SparkSession, database: str | None = None) -> tuple[str, str]:
+        """Register the stories and daily_stats folders as catalog tables.
+
+        Later daily_stats upserts then also recover the table's partitions, so
+        readers of the catalog table see every written date.
+        """
+        names = storage.ensure_tables(spark, self.stories_path, self.daily_stats_path, database)
+        self.catalog["stories"], self.catalog["daily_stats"] = names
+        return names
+
+    @property
+    def daily_stats_table(self) -> str | None:
+        return self.catalog.get("daily_stats")
+
     def stories(self, spark: SparkSession, with_load_date: bool = False) -> DataFrame:
         return storage.read_stories_table(spark, self.stories_path, with_load_date)
 

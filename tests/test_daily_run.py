@@ -42,6 +42,7 @@ def test_completed_run_is_repeatable(spark, data_root, tmp_path):
     pulls, items, landed, stored, stats = _tables(spark, root)
     wh = Warehouse.under(str(tmp_path / "wh"))
     wh.initialize(stored, stats)
+    _, stats_table = wh.register(spark, "repeatable_run")
     day = dt.date(2025, 2, 1)
     first = daily.daily_run(spark, wh, pulls, items, landed, day)
     assert first.completed and first.load.inserted > 0
@@ -52,6 +53,8 @@ def test_completed_run_is_repeatable(spark, data_root, tmp_path):
     assert _snapshot(spark, wh) == after_first
     summary = {r["stage"]: r["blocking"] for r in daily.run_summary(spark, first).collect()}
     assert summary == {"raw": False, "processed": False, "loaded": False}
+    # Readers of the catalog table see the date the run wrote.
+    assert spark.table(stats_table).where(f"stat_date = DATE'{day}'").count() == 1
 
 
 def test_raw_gate_failure_at_scale(spark, data_root, tmp_path):
