@@ -46,6 +46,22 @@ def landing_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names another provider.
+
+    Deduplication state grows with the number of (run date, id) keys; RocksDB
+    keeps it on local disk with changelog checkpoints instead of executor
+    memory.  A query restarted from a checkpoint keeps its original provider.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, handler, available_now: bool,
            output_mode: str = "append") -> StreamingQuery:
     writer = (df.writeStream.queryName(name).outputMode(output_mode)
@@ -188,6 +204,7 @@ def start_lateness_stats(spark: SparkSession, batch_log_dir: str, out_path: str,
                          checkpoint: str, lateness_hours: int = 8,
                          available_now: bool = True) -> StreamingQuery:
     """Stateful per-date on-time/late counts; each update upserts absolute values."""
+    use_disk_backed_state(spark)
     counts = lateness_counts(insert_log_stream(spark, batch_log_dir), lateness_hours)
     return _start(counts, "lateness_stats", checkpoint,
                   lambda df, bid: _upsert_by(lateness_rows(df), out_path, "stat_date"),
@@ -219,6 +236,7 @@ def start_landing_monitor(spark: SparkSession, source_dir: str, out_dir: str, ch
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> list[StreamingQuery]:
     """Two stateful queries over the landing stream; see :func:`read_landing_monitor`."""
+    use_disk_backed_state(spark)
     parsed = landing_src.parse_payloads(landing_stream(spark, source_dir, max_files_per_trigger),
                                         keep=("run_date",))
     base = out_dir.rstrip("/")
