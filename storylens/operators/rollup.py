@@ -32,9 +32,20 @@ def _dates_filter(df: DataFrame, dates: Iterable | None, col: str = "stat_date")
 
 
 def dated(stories: DataFrame, dates: Iterable | None = None) -> DataFrame:
-    """Stories with a posting time, with their UTC posting date as ``stat_date``."""
-    base = stories.where(F.col("posted_at").isNotNull()).withColumn(
-        "stat_date", C.posted_date("posted_at"))
+    """Stories with a posting time, with their UTC posting date as ``stat_date``.
+
+    With ``dates``, a plain ``posted_at`` range around them is added so the
+    Parquet scan can skip row groups (a filter on ``to_date(posted_at)``
+    cannot be pushed down), then the exact date set is applied.
+    """
+    base = stories.where(F.col("posted_at").isNotNull())
+    if dates is not None:
+        values = sorted(set(dates))
+        if values:
+            lo = F.lit(min(values)).cast("date").cast("timestamp")
+            hi = F.date_add(F.lit(max(values)).cast("date"), 1).cast("timestamp")
+            base = base.where((F.col("posted_at") >= lo) & (F.col("posted_at") < hi))
+    base = base.withColumn("stat_date", C.posted_date("posted_at"))
     return _dates_filter(base, dates)
 
 

@@ -56,3 +56,13 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf001, job, marker):
     assert marker in plan
     if marker == "WindowGroupLimit":
         assert "Partial" in plan
+
+
+def test_date_restricted_rollup_pushes_a_time_range(spark, sf001):
+    import datetime as dt
+
+    from storylens.operators import rollup
+    from storylens.tables import read_table
+    stories = read_table(spark, sf001, "stored_stories")
+    plan = _plan(rollup.daily_stats(stories, [dt.date(2025, 1, 5), dt.date(2025, 1, 7)]))
+    assert "GreaterThanOrEqual(posted_at" in plan and "LessThan(posted_at" in plan
