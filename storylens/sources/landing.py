@@ -53,8 +53,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access plan the scan as they see fit
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def parse_payloads(landing: DataFrame, fields: Sequence[tuple[str, DataType]] = RAW_FIELDS,
