@@ -148,6 +148,12 @@ def recent_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     return analytics.recent_daily_stats(stats, 30)
 
 
+def daily_stats_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day moving averages of story volume and mean score per stored date."""
+    (stats,) = _tables(spark, root, "daily_stats")
+    return analytics.daily_stats_trend(stats, 7)
+
+
 def latest_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """The newest stored daily statistics row, if any."""
     (stats,) = _tables(spark, root, "daily_stats")

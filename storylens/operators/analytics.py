@@ -176,6 +176,23 @@ def stats_for(daily_stats: DataFrame, day: dt.date | str) -> DataFrame:
     return daily_stats.where(F.col("stat_date") == F.lit(day).cast("date"))
 
 
+def daily_stats_trend(daily_stats: DataFrame, days: int = 7) -> DataFrame:
+    """Moving averages over the ``days`` calendar days ending at each stored date.
+
+    The window is a range over the date as a day number, so a missing date
+    shortens the window instead of stretching it over older rows.  The
+    table holds one row per date, so the single ordered window stays small.
+    ``score_avg`` averages the stored daily means (NULL days are skipped).
+    """
+    day = F.unix_date("stat_date")
+    window = Window.orderBy(day).rangeBetween(-(days - 1), 0)
+    return daily_stats.select(
+        "stat_date", "total_stories", "avg_score",
+        F.avg("total_stories").over(window).alias("stories_avg"),
+        F.avg("avg_score").over(window).alias("score_avg"),
+        F.count(F.lit(1)).over(window).alias("days_in_window"))
+
+
 def type_counts(processed: DataFrame) -> DataFrame:
     """Rows per non-NULL story type."""
     return (processed.where(F.col("story_type").isNotNull()).groupBy("story_type")
@@ -327,3 +344,12 @@ SELECT d.stat_date, d.stories,
        coalesce((SELECT count(*) FROM fd WHERE fd.first_date = d.stat_date), 0) AS new_domains
 FROM (SELECT stat_date, count(*) AS stories FROM r GROUP BY stat_date) d
 """
+
+DAILY_STATS_TREND_SQL = """
+SELECT stat_date, total_stories, avg_score,
+       avg(total_stories) OVER w AS stories_avg,
+       avg(avg_score) OVER w AS score_avg,
+       count(*) OVER w AS days_in_window
+FROM daily_stats
+WINDOW w AS (ORDER BY stat_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
