@@ -77,6 +77,20 @@ def as_story_rows(rows: DataFrame, score_cast: str = "cast") -> DataFrame:
                          for c in STORY_COLUMNS])
 
 
+def ids_in_range_of(batch: DataFrame, existing: DataFrame) -> DataFrame:
+    """Stored ids restricted to the batch's id range, as a filter the scan can push down.
+
+    Item ids rise with posting time and the stories table is written in
+    load order, so Parquet row-group statistics let the scan skip most of a
+    large table.  One small aggregate over the batch gives the bounds.
+    """
+    lo, hi = batch.agg(F.min("id"), F.max("id")).first()
+    ids = existing.select("id")
+    if lo is None:
+        return ids.where(F.lit(False))
+    return ids.where((F.col("id") >= F.lit(lo)) & (F.col("id") <= F.lit(hi)))
+
+
 def new_rows(batch: DataFrame, existing: DataFrame) -> DataFrame:
     """First landing of every batch id that is not stored yet (keeps run_date)."""
     firsts = first_landings(batch)
@@ -167,6 +181,7 @@ def load_stories(batch: DataFrame, table_path: str, load_run_date=None) -> LoadR
         before = existing.count()
         if not report["ok"]:
             return LoadResult(False, before, 0, report["batch_rows"], before, violations)
+        existing = ids_in_range_of(batch, existing)
         load_date = (F.lit(load_run_date).cast("date") if load_run_date is not None
                      else F.col("run_date"))
         observation = Observation("load")

@@ -100,17 +100,18 @@ def load_batch(batch: DataFrame, batch_id: int, stories_path: str, set_aside_dir
         try:
             (rows.where(load.violates_limits()).write.mode("overwrite")
              .parquet(f"{set_aside_dir.rstrip('/')}/batch_id={batch_id}"))
-            existing = storage.read_stories_table(spark, stories_path)
-            fresh = first_arrivals(rows.where(~load.violates_limits())).join(
-                existing.select("id"), "id", "left_anti")
+            candidates = rows.where(~load.violates_limits())
+            existing = load.ids_in_range_of(
+                candidates, storage.read_stories_table(spark, stories_path))
+            fresh = first_arrivals(candidates).join(existing, "id", "left_anti")
             (fresh.select(*[F.col("score").cast("int").alias("score") if c == "score"
                             else F.col(c) for c in STORY_COLUMNS], "landed_at", "run_date")
              .write.mode("overwrite").parquet(log_path))
         finally:
             rows.unpersist()
     logged = spark.read.schema(BATCH_LOG).parquet(log_path)
-    table = storage.read_stories_table(spark, stories_path)
-    to_append = logged.join(table.select("id"), "id", "left_anti").select(
+    table = load.ids_in_range_of(logged, storage.read_stories_table(spark, stories_path))
+    to_append = logged.join(table, "id", "left_anti").select(
         *STORY_COLUMNS, F.col("run_date").alias(storage.LOAD_DATE))
     storage.append_stories(to_append, stories_path)
 

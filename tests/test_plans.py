@@ -66,3 +66,18 @@ def test_date_restricted_rollup_pushes_a_time_range(spark, sf001):
     stories = read_table(spark, sf001, "stored_stories")
     plan = _plan(rollup.daily_stats(stories, [dt.date(2025, 1, 5), dt.date(2025, 1, 7)]))
     assert "GreaterThanOrEqual(posted_at" in plan and "LessThan(posted_at" in plan
+
+
+def test_load_reads_only_the_batch_id_range(spark, tmp_path):
+    from storylens.operators import load
+    from storylens.sources import storage
+    path = str(tmp_path / "t")
+    rows = spark.range(100).selectExpr("id", "'t' AS title", "CAST(NULL AS STRING) AS by",
+                                       "1 AS score", "CAST(NULL AS TIMESTAMP) AS posted_at",
+                                       "0 AS hour_posted", "'' AS domain", "'Article' AS story_type")
+    storage.create_stories_table(rows, path)
+    batch = spark.range(40, 45).select("id")
+    ids = load.ids_in_range_of(batch, storage.read_stories_table(spark, path))
+    assert sorted(r[0] for r in ids.collect()) == [40, 41, 42, 43, 44]
+    plan = _plan(ids)
+    assert "GreaterThanOrEqual(id,40)" in plan and "LessThanOrEqual(id,44)" in plan
