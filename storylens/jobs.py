@@ -523,6 +523,12 @@ def top_feed_rank_vs_score(spark: SparkSession, root: str) -> DataFrame:
     return ingest.top_feed_rank_vs_score(pulls, stories)
 
 
+def feed_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and date: ids entering and leaving the head between consecutive pulls."""
+    (pulls,) = _tables(spark, root, "feed_pulls")
+    return ingest.feed_churn(pulls)
+
+
 def story_peak_rank(spark: SparkSession, root: str) -> DataFrame:
     """Per item in the top feed: best position, first and last seen, pulls listing it."""
     (pulls,) = _tables(spark, root, "feed_pulls")

@@ -12,7 +12,7 @@ ids))`` aggregate, so no window or self-join is needed; the head is a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Head length kept from each feed's ranked list.
@@ -155,6 +155,57 @@ def top_feed_rank_vs_score(pulls: DataFrame, stories: DataFrame) -> DataFrame:
         F.avg("pulls").alias("avg_pulls"))
 
 
+def previous_pulls(pulls: DataFrame) -> DataFrame:
+    """Each successful pull with the previous successful pull of the same feed.
+
+    The predecessor is found within (feed, UTC date) first; the first pull of
+    a date takes the last pull of the feed's latest earlier date.  Both
+    windows stay small: one holds a feed's pulls of one date, the other one
+    row per feed and date.
+    """
+    ok = successful(pulls).select("pull_id", "feed", "pulled_at",
+                                  F.to_date("pulled_at").alias("run_date"))
+    in_day = Window.partitionBy("feed", "run_date").orderBy("pulled_at", "pull_id")
+    seq = ok.withColumn("prev_in_day", F.lag("pull_id").over(in_day))
+    last = ok.groupBy("feed", "run_date").agg(
+        F.max(F.struct("pulled_at", "pull_id")).getField("pull_id").alias("last_pull"))
+    by_day = Window.partitionBy("feed").orderBy("run_date")
+    carried = last.select("feed", "run_date",
+                          F.lag("last_pull").over(by_day).alias("prev_day_last"))
+    return seq.join(carried, ["feed", "run_date"]).select(
+        "pull_id", "feed", "run_date",
+        F.coalesce("prev_in_day", "prev_day_last").alias("prev_pull"))
+
+
+def feed_churn(pulls: DataFrame, limits: dict[str, int] = FEED_LIMITS) -> DataFrame:
+    """Per feed and UTC date: ids entering and leaving the head between consecutive pulls.
+
+    Each successful pull's head (the feed's limit) is compared with the head
+    of the feed's previous successful pull; a feed's first pull has nothing
+    to compare with.  Heads are sets (an id listed twice counts once).  The
+    comparison is two anti-joins on (pull, id), so no feed or date is
+    gathered into one task.
+    """
+    heads = successful(pulls).select(
+        "pull_id", F.explode(F.array_distinct(F.slice(
+            "ids", 1, F.greatest(_limit(F.col("feed"), limits), F.lit(0))))).alias("id")
+    ).where(F.col("id").isNotNull())
+    pairs = previous_pulls(pulls).where(F.col("prev_pull").isNotNull())
+    cur = pairs.join(heads, "pull_id").select("pull_id", "feed", "run_date", "id")
+    prev = (pairs.join(heads.withColumnRenamed("pull_id", "prev_pull"), "prev_pull")
+            .select("pull_id", "feed", "run_date", "id"))
+    entered = (cur.join(prev.select("pull_id", "id"), ["pull_id", "id"], "left_anti")
+               .groupBy("feed", "run_date").agg(F.count(F.lit(1)).alias("entered")))
+    left = (prev.join(cur.select("pull_id", "id"), ["pull_id", "id"], "left_anti")
+            .groupBy("feed", "run_date").agg(F.count(F.lit(1)).alias("left")))
+    compared = pairs.groupBy("feed", "run_date").agg(F.count(F.lit(1)).alias("pulls_compared"))
+    out = (compared.join(entered, ["feed", "run_date"], "left")
+           .join(left, ["feed", "run_date"], "left"))
+    return out.select("feed", "run_date", "pulls_compared",
+                      F.coalesce("entered", F.lit(0)).alias("entered"),
+                      F.coalesce("left", F.lit(0)).alias("left"))
+
+
 # --- Reference SQL (DuckDB), used as tests -----------------------------------------------
 
 _LIMIT_SQL = ("CASE feed WHEN 'topstories' THEN 200 WHEN 'newstories' THEN 200 "
@@ -229,3 +280,24 @@ SELECT CASE WHEN best_position <= 9 THEN '01-10' WHEN best_position <= 29 THEN '
 FROM ({STORY_PEAK_RANK_SQL}) p JOIN stored_stories s ON s.id = p.id
 GROUP BY 1
 """
+
+FEED_CHURN_SQL = f"""
+WITH ok AS (
+  SELECT pull_id, feed, pulled_at, CAST(timezone('UTC', pulled_at) AS DATE) AS run_date,
+         lag(pull_id) OVER (PARTITION BY feed ORDER BY pulled_at, pull_id) AS prev_pull,
+         list_distinct(list_filter(ids[1:{_LIMIT_SQL}], lambda x: x IS NOT NULL)) AS head
+  FROM feed_pulls WHERE status = 200 AND ids IS NOT NULL),
+h AS (SELECT pull_id, unnest(head) AS id FROM ok),
+pairs AS (SELECT pull_id, feed, run_date, prev_pull FROM ok WHERE prev_pull IS NOT NULL),
+cur AS (SELECT p.pull_id, p.feed, p.run_date, h.id FROM pairs p JOIN h ON h.pull_id = p.pull_id),
+prev AS (SELECT p.pull_id, p.feed, p.run_date, h.id FROM pairs p JOIN h ON h.pull_id = p.prev_pull)
+SELECT c.feed, c.run_date, c.pulls_compared,
+       coalesce(e.entered, 0) AS entered, coalesce(l."left", 0) AS "left"
+FROM (SELECT feed, run_date, count(*) AS pulls_compared FROM pairs GROUP BY ALL) c
+LEFT JOIN (SELECT feed, run_date, count(*) AS entered FROM cur
+           WHERE NOT EXISTS (SELECT 1 FROM prev WHERE prev.pull_id = cur.pull_id AND prev.id = cur.id)
+           GROUP BY ALL) e USING (feed, run_date)
+LEFT JOIN (SELECT feed, run_date, count(*) AS "left" FROM prev
+           WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.pull_id = prev.pull_id AND cur.id = prev.id)
+           GROUP BY ALL) l USING (feed, run_date)
+"""
