@@ -320,6 +320,13 @@ def landing_coverage_by_run(spark: SparkSession, root: str) -> DataFrame:
     return landing_audit.coverage_by_run(landing_src.read_landing(landed), stored)
 
 
+def landing_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date: candidate ids first landed before, on, or after that date."""
+    pulls, landed = _tables(spark, root, "feed_pulls", "landed_items")
+    return landing_audit.landing_backlog(ingest.candidate_ids(pulls),
+                                         landing_src.read_landing(landed))
+
+
 def late_landed_stories(spark: SparkSession, root: str) -> DataFrame:
     """New stories first landed after their posting date, with how many days late."""
     landed, stored = _tables(spark, root, "landed_items", "stored_stories")

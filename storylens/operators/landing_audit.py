@@ -105,6 +105,26 @@ def late_landed(stories: DataFrame, stored: DataFrame) -> DataFrame:
                         F.datediff("first_run_date", "posted_date").cast("int")))
 
 
+def landing_backlog(candidates: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per run date: its candidate ids by when they were first landed.
+
+    ``landed_before`` were first landed under an earlier run date (the same
+    stories coming back), ``landed_that_day`` first under this date, and
+    ``not_landed_yet`` under a later date or never.  Each id's first landing
+    date is one aggregate keyed by id; the join with the candidates is keyed
+    by id on both sides.
+    """
+    firsts = (parsed.where(F.col("id").isNotNull()).groupBy("id")
+              .agg(F.min("run_date").alias("first_landed")))
+    j = candidates.select("run_date", "id").join(firsts, "id", "left")
+    return j.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.count_if(F.col("first_landed") < F.col("run_date")).alias("landed_before"),
+        F.count_if(F.col("first_landed") == F.col("run_date")).alias("landed_that_day"),
+        F.count_if(F.col("first_landed").isNull() | (F.col("first_landed") > F.col("run_date")))
+        .alias("not_landed_yet"))
+
+
 # --- Reference SQL (DuckDB), used as tests -----------------------------------------------
 
 def _sqls():
@@ -163,8 +183,19 @@ FROM (
     AND id NOT IN (SELECT id FROM stored_stories WHERE id IS NOT NULL)
   GROUP BY id)
 WHERE first_run_date > posted_date"""
-    return dup, incomplete, disagree, drift, coverage, late
+    from storylens.operators.ingest import CANDIDATE_IDS_SQL
+    backlog = f"""
+WITH f AS (SELECT id, min(run_date) AS first_landed FROM ({p}) WHERE id IS NOT NULL GROUP BY id)
+SELECT c.run_date, count(*) AS candidates,
+       count(*) FILTER (WHERE f.first_landed < c.run_date) AS landed_before,
+       count(*) FILTER (WHERE f.first_landed = c.run_date) AS landed_that_day,
+       count(*) FILTER (WHERE f.first_landed IS NULL OR f.first_landed > c.run_date)
+         AS not_landed_yet
+FROM ({CANDIDATE_IDS_SQL}) c LEFT JOIN f ON f.id = c.id
+GROUP BY c.run_date"""
+    return dup, incomplete, disagree, drift, coverage, late, backlog
 
 
 (DUPLICATE_IDS_SQL, INCOMPLETE_LANDING_ROWS_SQL, DOMAIN_RULE_DISAGREEMENTS_SQL,
- SCORE_DRIFT_ACROSS_RUNS_SQL, LANDING_COVERAGE_BY_RUN_SQL, LATE_LANDED_STORIES_SQL) = _sqls()
+ SCORE_DRIFT_ACROSS_RUNS_SQL, LANDING_COVERAGE_BY_RUN_SQL, LATE_LANDED_STORIES_SQL,
+ LANDING_BACKLOG_SQL) = _sqls()
