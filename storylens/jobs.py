@@ -136,6 +136,12 @@ def author_activity_by_week(spark: SparkSession, root: str) -> DataFrame:
     return analytics.author_activity_by_week(stories)
 
 
+def author_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per posting week: authors and the share posting again within four weeks."""
+    (stories,) = _tables(spark, root, "stored_stories")
+    return analytics.author_return_rate(stories, 4)
+
+
 def newcomers_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Per posting date: stories, first-time authors, their stories, first-time domains."""
     (stories,) = _tables(spark, root, "stored_stories")

@@ -147,6 +147,26 @@ def newcomers_by_date(stories: DataFrame) -> DataFrame:
                       F.coalesce("new_domains", F.lit(0)).alias("new_domains"))
 
 
+def author_return_rate(stories: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per ISO posting week: authors, those posting again within ``weeks`` weeks, and the share.
+
+    Activity is first reduced to one row per (author, week), partially
+    combined, so the window that finds each author's next active week sees
+    at most one row per week even for the most prolific author.
+    """
+    rows = stories.where(F.col("by").isNotNull() & F.col("posted_at").isNotNull())
+    active = rows.select(F.col("by").alias("author"),
+                         F.to_date(F.date_trunc("week", "posted_at")).alias("week_start")
+                         ).distinct()
+    nxt = F.lead("week_start").over(Window.partitionBy("author").orderBy("week_start"))
+    gaps = active.withColumn("next_week", nxt)
+    back = (F.col("next_week").isNotNull()
+            & (F.datediff("next_week", "week_start") <= 7 * weeks))
+    per_week = gaps.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("authors"), F.count_if(back).alias("returning"))
+    return per_week.withColumn("return_rate", F.col("returning") / F.col("authors"))
+
+
 def repeated_ids(df: DataFrame) -> DataFrame:
     """``id, cnt`` for every id on more than one row (a partially combined count per id)."""
     return (df.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
@@ -353,3 +373,15 @@ SELECT stat_date, total_stories, avg_score,
 FROM daily_stats
 WINDOW w AS (ORDER BY stat_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
 """
+
+AUTHOR_RETURN_RATE_SQL = """
+WITH a AS (SELECT DISTINCT "by" AS author,
+                  CAST(date_trunc('week', timezone('UTC', posted_at)) AS DATE) AS week_start
+           FROM stored_stories WHERE "by" IS NOT NULL AND posted_at IS NOT NULL),
+g AS (SELECT *, lead(week_start) OVER (PARTITION BY author ORDER BY week_start) AS next_week FROM a)
+SELECT week_start, count(*) AS authors,
+       count(*) FILTER (WHERE next_week IS NOT NULL AND next_week - week_start <= 28) AS returning,
+       CAST(count(*) FILTER (WHERE next_week IS NOT NULL AND next_week - week_start <= 28) AS DOUBLE)
+         / count(*) AS return_rate
+FROM g GROUP BY week_start
+"""
