@@ -142,6 +142,12 @@ def author_return_rate(spark: SparkSession, root: str) -> DataFrame:
     return analytics.author_return_rate(stories, 4)
 
 
+def domain_score_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Per domain with 20 or more scored stories: mean score against its posting hours' means."""
+    (stories,) = _tables(spark, root, "stored_stories")
+    return analytics.domain_score_lift(stories, 20)
+
+
 def newcomers_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Per posting date: stories, first-time authors, their stories, first-time domains."""
     (stories,) = _tables(spark, root, "stored_stories")

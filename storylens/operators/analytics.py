@@ -167,6 +167,26 @@ def author_return_rate(stories: DataFrame, weeks: int = 4) -> DataFrame:
     return per_week.withColumn("return_rate", F.col("returning") / F.col("authors"))
 
 
+def domain_score_lift(stories: DataFrame, min_stories: int = 20) -> DataFrame:
+    """Per domain with at least ``min_stories`` scored stories: mean score against its posting hours.
+
+    ``expected_score`` averages, over the domain's stories, the site-wide mean
+    score of each story's posting hour; ``lift`` is the domain's mean over
+    that.  The hour means are at most 24 rows (one per hour, plus NULL), a
+    proven bound, so they are broadcast to the stories.
+    """
+    scored = stories.where(F.col("score").isNotNull())
+    hours = scored.groupBy("hour_posted").agg(F.avg("score").alias("hour_mean"))
+    rows = (with_domain(scored)
+            .join(F.broadcast(hours), scored["hour_posted"].eqNullSafe(hours["hour_posted"]))
+            .select("domain", "score", "hour_mean"))
+    per_domain = rows.groupBy("domain").agg(
+        F.count(F.lit(1)).alias("stories"), F.avg("score").alias("avg_score"),
+        F.avg("hour_mean").alias("expected_score"))
+    return (per_domain.where(F.col("stories") >= min_stories)
+            .withColumn("lift", F.try_divide(F.col("avg_score"), F.col("expected_score"))))
+
+
 def repeated_ids(df: DataFrame) -> DataFrame:
     """``id, cnt`` for every id on more than one row (a partially combined count per id)."""
     return (df.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
@@ -385,3 +405,16 @@ SELECT week_start, count(*) AS authors,
          / count(*) AS return_rate
 FROM g GROUP BY week_start
 """
+
+DOMAIN_SCORE_LIFT_SQL = """
+WITH s AS (SELECT * FROM stored_stories WHERE score IS NOT NULL),
+h AS (SELECT hour_posted, avg(score) AS hour_mean FROM s GROUP BY hour_posted),
+d AS (SELECT s.domain, count(*) AS stories, avg(s.score) AS avg_score,
+             avg(h.hour_mean) AS expected_score
+      FROM s JOIN h ON s.hour_posted IS NOT DISTINCT FROM h.hour_posted
+      WHERE s.domain IS NOT NULL AND s.domain <> ''
+      GROUP BY s.domain)
+SELECT domain, stories, avg_score, expected_score,
+       CASE WHEN expected_score <> 0 THEN avg_score / expected_score END AS lift
+FROM d WHERE stories >= 20
+"""
