@@ -148,6 +148,12 @@ def domain_score_lift(spark: SparkSession, root: str) -> DataFrame:
     return analytics.domain_score_lift(stories, 20)
 
 
+def title_length_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Stories and mean score by title length band and story type."""
+    (stories,) = _tables(spark, root, "stored_stories")
+    return analytics.title_length_scores(stories)
+
+
 def newcomers_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Per posting date: stories, first-time authors, their stories, first-time domains."""
     (stories,) = _tables(spark, root, "stored_stories")

@@ -187,6 +187,27 @@ def domain_score_lift(stories: DataFrame, min_stories: int = 20) -> DataFrame:
             .withColumn("lift", F.try_divide(F.col("avg_score"), F.col("expected_score"))))
 
 
+# Title length bands in characters, as (label, shortest, longest); the last is open-ended.
+TITLE_BANDS = (("0", 0, 0), ("1-20", 1, 20), ("21-40", 21, 40), ("41-60", 41, 60),
+               ("61-80", 61, 80), ("81+", 81, None))
+
+
+def title_band(title: Column) -> Column:
+    n = F.char_length(title)
+    expr = F.lit(None).cast("string")
+    for label, lo, hi in reversed(TITLE_BANDS):
+        cond = n >= lo if hi is None else n.between(lo, hi)
+        expr = F.when(cond, F.lit(label)).otherwise(expr)
+    return expr
+
+
+def title_length_scores(stories: DataFrame) -> DataFrame:
+    """Stories and mean score by title length band (characters) and story type."""
+    rows = stories.where(F.col("title").isNotNull())
+    return rows.groupBy(title_band(F.col("title")).alias("title_band"), "story_type").agg(
+        F.count(F.lit(1)).alias("stories"), F.avg("score").alias("avg_score"))
+
+
 def repeated_ids(df: DataFrame) -> DataFrame:
     """``id, cnt`` for every id on more than one row (a partially combined count per id)."""
     return (df.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
@@ -418,3 +439,12 @@ SELECT domain, stories, avg_score, expected_score,
        CASE WHEN expected_score <> 0 THEN avg_score / expected_score END AS lift
 FROM d WHERE stories >= 20
 """
+
+TITLE_LENGTH_SCORES_SQL = """
+SELECT CASE WHEN length(title) = 0 THEN '0' WHEN length(title) <= 20 THEN '1-20'
+            WHEN length(title) <= 40 THEN '21-40' WHEN length(title) <= 60 THEN '41-60'
+            WHEN length(title) <= 80 THEN '61-80' ELSE '81+' END AS title_band,
+       story_type, count(*) AS stories, avg(score) AS avg_score
+FROM stored_stories WHERE title IS NOT NULL
+GROUP BY 1, 2
+"""
