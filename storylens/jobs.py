@@ -548,6 +548,12 @@ def top_feed_rank_vs_score(spark: SparkSession, root: str) -> DataFrame:
     return ingest.top_feed_rank_vs_score(pulls, stories)
 
 
+def posting_lag_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: how long after posting items first appear in its head."""
+    pulls, items = _tables(spark, root, "feed_pulls", "item_store")
+    return ingest.posting_lag_by_feed(pulls, items)
+
+
 def feed_churn(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and date: ids entering and leaving the head between consecutive pulls."""
     (pulls,) = _tables(spark, root, "feed_pulls")

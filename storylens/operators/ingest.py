@@ -206,6 +206,27 @@ def feed_churn(pulls: DataFrame, limits: dict[str, int] = FEED_LIMITS) -> DataFr
                       F.coalesce("left", F.lit(0)).alias("left"))
 
 
+def posting_lag_by_feed(pulls: DataFrame, items: DataFrame,
+                        limits: dict[str, int] = FEED_LIMITS) -> DataFrame:
+    """Per feed: how long after posting an item first appears in the feed's head.
+
+    Each (feed, id) is reduced to its first sighting (a partial aggregate),
+    joined with the item's posting time by id, then summarised per feed:
+    items seen, mean and longest lag in hours, and the share seen within an
+    hour of posting.  Items without a posting time are left out.
+    """
+    first = feed_heads(pulls, limits).where(F.col("id").isNotNull()).groupBy("feed", "id").agg(
+        F.min("pulled_at").alias("first_seen"))
+    timed = items.where(F.col("time").isNotNull()).select("id", "time")
+    lag = (first.join(timed, "id")
+           .select("feed", ((F.unix_seconds("first_seen") - F.col("time")) / F.lit(3600.0))
+                   .alias("lag_hours")))
+    return lag.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("items"), F.avg("lag_hours").alias("avg_lag_hours"),
+        F.max("lag_hours").alias("max_lag_hours"),
+        (F.count_if(F.col("lag_hours") <= 1) / F.count(F.lit(1))).alias("within_hour_share"))
+
+
 # --- Reference SQL (DuckDB), used as tests -----------------------------------------------
 
 _LIMIT_SQL = ("CASE feed WHEN 'topstories' THEN 200 WHEN 'newstories' THEN 200 "
@@ -301,3 +322,13 @@ LEFT JOIN (SELECT feed, run_date, count(*) AS "left" FROM prev
            WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.pull_id = prev.pull_id AND cur.id = prev.id)
            GROUP BY ALL) l USING (feed, run_date)
 """
+
+POSTING_LAG_BY_FEED_SQL = f"""
+WITH f AS (SELECT feed, id, min(pulled_at) AS first_seen FROM ({FEED_HEADS_SQL})
+           WHERE id IS NOT NULL GROUP BY feed, id),
+l AS (SELECT f.feed, (epoch(f.first_seen) - i.time) / 3600.0 AS lag_hours
+      FROM f JOIN item_store i ON i.id = f.id WHERE i.time IS NOT NULL)
+SELECT feed, count(*) AS items, avg(lag_hours) AS avg_lag_hours, max(lag_hours) AS max_lag_hours,
+       CAST(count(*) FILTER (WHERE lag_hours <= 1) AS DOUBLE) / count(*) AS within_hour_share
+FROM l GROUP BY feed
+"""
