@@ -219,8 +219,8 @@ def posting_lag_by_feed(pulls: DataFrame, items: DataFrame,
         F.min("pulled_at").alias("first_seen"))
     timed = items.where(F.col("time").isNotNull()).select("id", "time")
     lag = (first.join(timed, "id")
-           .select("feed", ((F.unix_seconds("first_seen") - F.col("time")) / F.lit(3600.0))
-                   .alias("lag_hours")))
+           .select("feed", ((F.unix_micros("first_seen") / F.lit(1e6) - F.col("time"))
+                            / F.lit(3600.0)).alias("lag_hours")))
     return lag.groupBy("feed").agg(
         F.count(F.lit(1)).alias("items"), F.avg("lag_hours").alias("avg_lag_hours"),
         F.max("lag_hours").alias("max_lag_hours"),
