@@ -154,6 +154,12 @@ def title_length_scores(spark: SparkSession, root: str) -> DataFrame:
     return analytics.title_length_scores(stories)
 
 
+def comment_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per story type and posting hour: comment counts against scores, from the item source."""
+    (items,) = _tables(spark, root, "item_store")
+    return analytics.comment_activity(items)
+
+
 def newcomers_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Per posting date: stories, first-time authors, their stories, first-time domains."""
     (stories,) = _tables(spark, root, "stored_stories")

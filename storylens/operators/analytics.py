@@ -208,6 +208,24 @@ def title_length_scores(stories: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("stories"), F.avg("score").alias("avg_score"))
 
 
+def comment_activity(items: DataFrame) -> DataFrame:
+    """Per story type and UTC posting hour: stories, mean comments, mean score, comments per point.
+
+    Reads titled items of type ``story`` from the item source (their current
+    comment count is ``descendants``); ``comments_per_point`` is total
+    comments over total score, NULL when the scores add up to zero.
+    """
+    rows = items.where((F.col("type") == F.lit("story")) & F.col("title").isNotNull())
+    ts = C.posted_at("time")
+    return rows.groupBy(C.story_type("title").alias("story_type"),
+                        C.hour_posted(ts).alias("hour_posted")).agg(
+        F.count(F.lit(1)).alias("stories"),
+        F.avg("descendants").alias("avg_comments"),
+        F.avg("score").alias("avg_score"),
+        F.try_divide(F.sum("descendants").cast("double"), F.sum("score").cast("double"))
+        .alias("comments_per_point"))
+
+
 def repeated_ids(df: DataFrame) -> DataFrame:
     """``id, cnt`` for every id on more than one row (a partially combined count per id)."""
     return (df.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
@@ -448,3 +466,15 @@ SELECT CASE WHEN length(title) = 0 THEN '0' WHEN length(title) <= 20 THEN '1-20'
 FROM stored_stories WHERE title IS NOT NULL
 GROUP BY 1, 2
 """
+
+COMMENT_ACTIVITY_SQL = f"""
+SELECT CASE WHEN contains(title, 'Show HN') THEN 'Show HN'
+            WHEN contains(title, 'Ask HN') THEN 'Ask HN' ELSE 'Article' END AS story_type,
+       CAST(hour(timezone('UTC', CASE WHEN abs(time) <= {C.MAX_TIMESTAMP_SECONDS}
+                                      THEN to_timestamp(time) END)) AS INTEGER) AS hour_posted,
+       count(*) AS stories, avg(descendants) AS avg_comments, avg(score) AS avg_score,
+       CASE WHEN sum(score) <> 0 THEN CAST(sum(descendants) AS DOUBLE) / CAST(sum(score) AS DOUBLE)
+       END AS comments_per_point
+FROM item_store WHERE type = 'story' AND title IS NOT NULL
+GROUP BY 1, 2
+"""
