@@ -160,6 +160,12 @@ def comment_activity(spark: SparkSession, root: str) -> DataFrame:
     return analytics.comment_activity(items)
 
 
+def dead_and_deleted_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per posting date: flagged and deleted stories in the item source and how many were stored."""
+    items, stored = _tables(spark, root, "item_store", "stored_stories")
+    return analytics.dead_and_deleted_share(items, stored)
+
+
 def newcomers_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Per posting date: stories, first-time authors, their stories, first-time domains."""
     (stories,) = _tables(spark, root, "stored_stories")

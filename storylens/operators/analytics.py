@@ -226,6 +226,28 @@ def comment_activity(items: DataFrame) -> DataFrame:
         .alias("comments_per_point"))
 
 
+def dead_and_deleted_share(items: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per UTC posting date: stories in the item source, flagged or deleted ones, and how many were stored.
+
+    ``removed_but_stored`` counts flagged or deleted stories that the stories
+    table holds, rows an insert-only load keeps.  The join with the stored
+    ids is keyed by id on both sides.
+    """
+    stories = items.where((F.col("type") == F.lit("story")) & F.col("time").isNotNull())
+    removed = F.coalesce(F.col("dead"), F.lit(False)) | F.coalesce(F.col("deleted"), F.lit(False))
+    flagged = stories.select("id", C.posted_date(C.posted_at("time")).alias("stat_date"),
+                             F.coalesce(F.col("dead"), F.lit(False)).alias("dead"),
+                             F.coalesce(F.col("deleted"), F.lit(False)).alias("deleted"),
+                             removed.alias("removed"))
+    joined = flagged.join(stored.select("id", F.lit(True).alias("stored")), "id", "left")
+    return joined.where(F.col("stat_date").isNotNull()).groupBy("stat_date").agg(
+        F.count(F.lit(1)).alias("stories"),
+        F.count_if("dead").alias("dead"),
+        F.count_if("deleted").alias("deleted"),
+        (F.count_if("removed") / F.count(F.lit(1))).alias("removed_share"),
+        F.count_if(F.col("removed") & F.col("stored").isNotNull()).alias("removed_but_stored"))
+
+
 def repeated_ids(df: DataFrame) -> DataFrame:
     """``id, cnt`` for every id on more than one row (a partially combined count per id)."""
     return (df.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
@@ -478,3 +500,18 @@ SELECT CASE WHEN contains(title, 'Show HN') THEN 'Show HN'
 FROM item_store WHERE type = 'story' AND title IS NOT NULL
 GROUP BY 1, 2
 """
+
+DEAD_AND_DELETED_SHARE_SQL = f"""
+WITH s AS (
+  SELECT i.id, CAST(timezone('UTC', CASE WHEN abs(i.time) <= {C.MAX_TIMESTAMP_SECONDS}
+                                         THEN to_timestamp(i.time) END) AS DATE) AS stat_date,
+         coalesce(i.dead, false) AS dead, coalesce(i.deleted, false) AS deleted,
+         coalesce(i.dead, false) OR coalesce(i.deleted, false) AS removed,
+         i.id IN (SELECT id FROM stored_stories WHERE id IS NOT NULL) AS stored
+  FROM item_store i WHERE i.type = 'story' AND i.time IS NOT NULL)
+SELECT stat_date, count(*) AS stories, count(*) FILTER (WHERE dead) AS dead,
+       count(*) FILTER (WHERE deleted) AS deleted,
+       CAST(count(*) FILTER (WHERE removed) AS DOUBLE) / count(*) AS removed_share,
+       count(*) FILTER (WHERE removed AND stored) AS removed_but_stored
+FROM s WHERE stat_date IS NOT NULL GROUP BY stat_date
+"""
