@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from storylens import session
@@ -60,3 +60,19 @@ def with_new(docs: DataFrame, row: str, **new: Column) -> DataFrame:
 def packed(docs: DataFrame, *but: str) -> Column:
     """All columns of ``docs`` in one struct, so that an operator's own names cannot clash with them."""
     return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in but])
+
+
+def bounded_sample(rows: DataFrame, label: str, key: str, most: int) -> list[Row]:
+    """At most ``most`` rows per value of ``label``, evenly hashed by ``key``, for fitting a model on the driver.
+
+    Labels are counted first, so that only about the wanted rows leave the executors.
+    """
+    spot = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30))
+    rate = F.lit(None).cast("double")
+    for value, n in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect():
+        rate = F.when(F.col(label) == value, 1.2 * most / n * (1 << 30)).otherwise(rate)
+    taken: dict = {}
+    found = rows.withColumn("_spot", spot).where(F.col("_spot") < rate).collect()
+    for row in sorted(found, key=lambda r: (r["_spot"], str(r[key]))):
+        taken.setdefault(row[label], []).append(row)
+    return [row for label_rows in taken.values() for row in label_rows[:most]]

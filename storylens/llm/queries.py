@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylens.llm import packing, pseudonyms, quality_rules, simhash_dedup, source_mixing
+from storylens.llm import (
+    language_id, line_quality, main_text, packing, pseudonyms, quality_rules, simhash_dedup, source_mixing,
+    toxicity, vector_dedup)
 from storylens.llm.common import checkpointed, word_count
 from storylens.tables import read_table
 
@@ -52,3 +54,44 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     prints = checkpointed(docs.select("doc_id", simhash_dedup.fingerprint(F.col("text"), 4).alias("fp")))
     return simhash_dedup.near_duplicates(prints, max_bits=4).select("doc_id", "fingerprint", "component_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the probability that it is good, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, root, "labels").where(~held_out & F.col("quality").isNotNull())
+    model = line_quality.fit_sample(docs.join(labels.select("doc_id", "quality"), "doc_id"))
+    return line_quality.score(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the probability of each kind of abuse and whether it is toxic."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic")
+    chain = toxicity.fit_sample(docs.join(labels, "doc_id"))
+    return toxicity.classify(docs, chain).select("doc_id", *toxicity.CHAIN, "is_toxic")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its language by compression, learned from three quarters of the documents."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    dictionaries = language_id.fit(docs.where(~held_out))
+    return language_id.identify(docs.select("doc_id", "text"), dictionaries).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("closest").alias("lang_pred"),
+        "score")
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Per vector: how many others have a cosine of 0.95 or more with it, and its group."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    return vector_dedup.near_duplicates(vectors).select("vec_id", "n_links", "component_id", "kept")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per web page: its main text without menus, adverts and other boilerplate."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages).select("page_id", "url", "text", "n_chars")
