@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from storylens.llm.common import checkpointed, packed, with_new
 
 END = 0
 # Words whose token ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 
 
 class Encoder:
@@ -55,6 +56,12 @@ class Encoder:
         return b"".join([known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> Encoder:
+    """The worker's encoder; the words it has learned serve all tasks that the worker runs."""
+    return Encoder(path)
+
+
 def tokenize(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
     """The token pieces of each document: ``docs`` without ``text``, plus ``piece``, ``start``, ``length``, ``ids``.
 
@@ -68,7 +75,7 @@ def tokenize(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
 
     @F.pandas_udf(shape)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         for texts in batches:
             cut = []
             for text in texts:
