@@ -44,17 +44,28 @@ class Encoder:
         self.words = re.compile(r"[^ \t-\r]+").findall
 
     def encode(self, text: str | None) -> bytes:
-        words = self.words(text or "")
+        text = text or ""
+        # The tokenizer ignores case; only these two could come out otherwise.
+        if "\u03a3" not in text and "<|" not in text:
+            text = text.lower()
+        words = self.words(text)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         known = self.known
-        new = [w for w in set(words) if w not in known]
+        new = {w for w in set(words) if w not in known}
         if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            self.learn(new)
         return b"".join([known[w] for w in words])
 
+    def learn(self, words: set[str]) -> None:
+        """Encode new words; a full stop or comma after a letter is a token of its own."""
+        ended = {w for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
+        plain = [w for w in words - ended | {w[:-1] for w in ended} | {".", ","} if w not in self.known]
+        for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+
 
 @lru_cache(maxsize=1)
 def encoder_of(path: str) -> Encoder:
