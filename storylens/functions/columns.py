@@ -40,7 +40,7 @@ def posted_at(time: Column | str) -> Column:
     A time outside the timestamp range gives NULL instead of failing the job.
     """
     t = _c(time)
-    return F.when(F.abs(t) <= F.lit(MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(t))
+    return F.when(t.between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS), F.timestamp_seconds(t))
 
 
 def hour_posted(ts: Column | str) -> Column:
@@ -130,8 +130,8 @@ def or_na(c: Column | str) -> Column:
 
 
 def age_hours(time: Column | str, as_of: Column) -> Column:
-    """Fractional hours from an epoch time to ``as_of``; negative when later."""
-    return (F.unix_seconds(as_of) - _c(time)) / F.lit(3600.0)
+    """Fractional hours from an epoch time to ``as_of``; negative when later, NULL beyond 64 bits."""
+    return F.try_subtract(F.unix_seconds(as_of), _c(time)) / F.lit(3600.0)
 
 
 def is_incomplete(fields: Iterable[str] = REQUIRED_FIELDS) -> Column:

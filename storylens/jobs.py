@@ -461,7 +461,7 @@ def gate_summary(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     stages = {
         "raw": lambda: quality.check_raw(landing_src.read_landing(_date_rows(landed, day)),
                                          quality.as_of_default(day)),
-        "processed": lambda: quality.check_processed(landed_stories(landed, day)),
+        "processed": lambda: check_processed_stories(spark, root, day),
         "loaded": lambda: quality.check_loaded(stored),
     }
     rows = []

@@ -93,11 +93,11 @@ def hydrate(candidates: DataFrame, items: DataFrame) -> DataFrame:
 
 def unfetched(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """Candidates that did not become stories: ``missing`` or ``not_story`` with the type."""
-    kinds = items.select("id", F.col("type").alias("item_type"))
+    kinds = items.select("id", F.col("type").alias("item_type"), F.lit(True).alias("found"))
     j = candidates.select("run_date", "id").join(kinds, "id", "left")
-    out = j.where(F.col("item_type").isNull() | (F.col("item_type") != F.lit("story")))
+    out = j.where(~F.col("item_type").eqNullSafe(F.lit("story")))
     return out.select("run_date", "id",
-                      F.when(F.col("item_type").isNull(), F.lit("missing"))
+                      F.when(F.col("found").isNull(), F.lit("missing"))
                       .otherwise(F.lit("not_story")).alias("reason"), "item_type")
 
 
@@ -262,7 +262,7 @@ UNFETCHED_CANDIDATES_SQL = f"""
 SELECT c.run_date, c.id, CASE WHEN i.id IS NULL THEN 'missing' ELSE 'not_story' END AS reason,
        i.type AS item_type
 FROM ({CANDIDATE_IDS_SQL}) c LEFT JOIN item_store i ON i.id = c.id
-WHERE i.id IS NULL OR i.type <> 'story'
+WHERE i.id IS NULL OR i.type IS DISTINCT FROM 'story'
 """
 
 INGEST_AUDIT_SQL = f"""

@@ -29,6 +29,9 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 NOT_OBJECT = "not_object"
 WRONG_TYPE = "wrong_type"
 
+# Closes the array that a payload is parsed in.
+_END_MARK = "end of payload"
+
 
 def _field_path(name: str) -> str:
     return f"$['{name}']"
@@ -44,23 +47,6 @@ def _type_ok(variant: Column, name: str, dtype: DataType) -> Column:
     return F.coalesce(_field_type(variant, name), F.lit("VOID")).isin("VOID", *allowed)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame whose scan gave fewer splits than the cluster has cores.
-
-    JSON parsing is CPU-bound; a landing stored in one small file would
-    otherwise be parsed by a single task.  Large inputs already have enough
-    splits and are left alone (no shuffle).
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access plan the scan as they see fit
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def parse_payloads(landing: DataFrame, fields: Sequence[tuple[str, DataType]] = RAW_FIELDS,
                    keep: Sequence[str] = ("run_date", "landed_at"),
                    keep_payload: bool = False) -> DataFrame:
@@ -70,15 +56,20 @@ def parse_payloads(landing: DataFrame, fields: Sequence[tuple[str, DataType]] =
     ``reason`` (NULL, ``not_object`` or ``wrong_type``).  Fields of an
     unreadable row are all NULL.
     """
-    landing = spread(landing)
     out = [*keep, *(["payload"] if keep_payload else [])]
     carried = list(dict.fromkeys([*keep, "payload"]))
     # Generators are optimizer barriers: the variant is built once per row and
     # the readability verdict once, instead of being inlined into every field
     # expression and into filters pushed down from later operators.
+    # The parser stops after the first JSON value.  Inside an array that a mark
+    # closes, anything after the object breaks the array or moves the mark.
     stage1 = _materialize(landing, carried, {
-        "_v": F.try_parse_json("payload"),
+        "_list": F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]'))),
         "_obj": F.col("payload").rlike(_OBJECT_START)})
+    whole = ((F.try_variant_get("_list", "$[1]", "string") == _END_MARK)
+             & F.try_variant_get("_list", "$[2]", "variant").isNull())
+    stage1 = _materialize(stage1, [*carried, "_obj"], {
+        "_v": F.when(whole, F.try_variant_get("_list", "$[0]", "variant"))})
     v = F.col("_v")
     types_ok = F.lit(True)
     for name, dtype in fields:

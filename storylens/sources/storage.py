@@ -158,7 +158,8 @@ def register_daily_stats(spark: SparkSession, path: str, table_name: str) -> Non
 def export_csv(rows: DataFrame, path: str) -> None:
     """CSV with a header row and no index; fields with commas, quotes or newlines are quoted."""
     (rows.write.mode("overwrite").option("header", True).option("quote", '"')
-     .option("escape", '"').option("quoteAll", False).csv(path))
+     .option("escape", '"').option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:

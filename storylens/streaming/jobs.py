@@ -82,8 +82,8 @@ def load_batch(batch: DataFrame, batch_id: int, stories_path: str, set_aside_dir
                batch_log_dir: str) -> None:
     """Load one micro-batch of landing rows into the stories table (insert-only).
 
-    Unreadable and untitled rows drop out; rows the table cannot hold (a
-    NULL id, or text or a score beyond the table's limits) are written to
+    Unreadable and untitled rows drop out; rows without an id
+    are written to
     ``set_aside_dir/batch_id=<n>``.  Of the others, each id's earliest arrival
     that the table does not hold yet is first written to
     ``batch_log_dir/batch_id=<n>`` (a write-ahead log of the batch, reused
@@ -98,13 +98,13 @@ def load_batch(batch: DataFrame, batch_id: int, stories_path: str, set_aside_dir
         # Two writes read the batch's rows; keep them for this batch only.
         rows = transform.transform_stories(parsed, keep=ARRIVAL_ORDER).persist()
         try:
-            (rows.where(load.violates_limits()).write.mode("overwrite")
+            (rows.where("id IS NULL").write.mode("overwrite")
              .parquet(f"{set_aside_dir.rstrip('/')}/batch_id={batch_id}"))
-            candidates = rows.where(~load.violates_limits())
+            candidates = rows.where("id IS NOT NULL")
             existing = load.ids_in_range_of(
                 candidates, storage.read_stories_table(spark, stories_path))
             fresh = first_arrivals(candidates).join(existing, "id", "left_anti")
-            (fresh.select(*[F.col("score").cast("int").alias("score") if c == "score"
+            (fresh.select(*[F.col("score").try_cast("int").alias("score") if c == "score"
                             else F.col(c) for c in STORY_COLUMNS], "landed_at", "run_date")
              .write.mode("overwrite").parquet(log_path))
         finally:
