@@ -27,7 +27,7 @@ from storylens.llm.common import checkpointed, packed, with_new
 
 END = 0
 # Words whose token ids a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 
 
 class Encoder:
