@@ -28,6 +28,8 @@ from storylens.llm.common import checkpointed, packed, with_new
 END = 0
 # Words whose token ids a worker remembers before it starts afresh.
 REMEMBERED = 400_000
+# Documents whose token ids a worker holds at a time.
+GROUP = 128
 
 
 class Encoder:
@@ -88,12 +90,13 @@ def tokenize(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = encoder_of(tokenizer)
         for texts in batches:
-            cut = []
-            for text in texts:
-                ids = encoder.encode(text) + end
-                cut.append([{"piece": n, "start": n * size, "length": len(part) // 4, "ids": part}
-                            for n, part in enumerate(ids[a:a + 4 * size] for a in range(0, len(ids), 4 * size))])
-            yield pd.Series(cut)
+            for first in range(0, len(texts), GROUP):
+                cut = []
+                for text in texts.iloc[first:first + GROUP]:
+                    ids = encoder.encode(text) + end
+                    cut.append([{"piece": n, "start": n * size, "length": len(part) // 4, "ids": part}
+                                for n, part in enumerate(ids[a:a + 4 * size] for a in range(0, len(ids), 4 * size))])
+                yield pd.Series(cut)
 
     rows = docs.select(packed(docs, "text").alias("doc"), F.explode(pieces("text")).alias("p"))
     return with_new(rows, "doc", piece=F.col("p.piece"), start=F.col("p.start"), length=F.col("p.length"),
