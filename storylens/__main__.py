@@ -2,16 +2,23 @@
 
     python -m storylens daily_stats_all_dates /data/warehouse --show 20
     python -m storylens top_domains /data/warehouse --output /data/reports/top_domains
+    python -m storylens daily_run /data/warehouse --keep /data/live --run-date 2025-02-01
     python -m storylens --list
+
+With ``--keep`` the daily run works on the tables in that folder and leaves its result there.  It prints
+the checks of each stage and the rows loaded, and ends with status 1 when it was stopped.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 from storylens import jobs, session
+from storylens.operators import quality
+from storylens.plans import daily
 
 
 def available() -> dict:
@@ -26,6 +33,21 @@ def available() -> dict:
     return out
 
 
+def run_day(spark, root: str, base: str, run_date: dt.date | None, as_of: dt.datetime | None) -> int:
+    """Run one date on the tables under ``base`` and report it; 1 when a gate or step stopped it."""
+    result = daily.run_in_place(spark, root, base, run_date, as_of)
+    if result.reports:
+        daily.run_summary(spark, result).show(truncate=False)
+    if result.load:
+        print(f"stories: {result.load.rows_before} before, {result.load.inserted} inserted, "
+              f"{result.load.skipped} skipped, {result.load.rows_after} after")
+    if result.completed:
+        return 0
+    failed = ", ".join(quality.failed_checks(result.reports)) or "no failed check"
+    print(f"run of {result.run_date} stopped at {result.stopped_at}: {failed}", file=sys.stderr)
+    return 1
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="storylens", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -34,6 +56,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--output", help="write the result as Parquet to this path instead")
     parser.add_argument("--master", help="Spark master, e.g. local[*] (default: spark-submit's)")
+    parser.add_argument("--keep", help="daily_run: folder of the tables to update")
+    parser.add_argument("--run-date", type=dt.date.fromisoformat, help="with --keep: the date to run")
+    parser.add_argument("--as-of", type=dt.datetime.fromisoformat,
+                        help="with --keep: the time that ages are measured from")
     args = parser.parse_args(argv)
     registry = available()
     if args.list or not args.job:
@@ -43,7 +69,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.root:
         parser.error(f"unknown job {args.job!r} or missing root; see --list")
+    if args.keep and args.job != "daily_run":
+        parser.error("--keep goes with daily_run only")
     spark = session.build_session(master=args.master)
+    if args.keep:
+        return run_day(spark, args.root, args.keep, args.run_date, args.as_of)
     result = registry[args.job](spark, args.root)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -11,14 +11,15 @@ Jobs that write go to a fresh folder under the session's checkpoint root.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens import session
-from storylens.operators import (analytics, approx, ingest, landing_audit, load, quality, rollup,
-                                 transform)
+from storylens.operators import (analytics, approx, ingest, landing_audit, load, polls, quality,
+                                 rollup, transform)
 from storylens.sources import landing as landing_src
 from storylens.sources import storage
 from storylens.plans import daily as daily_plan
@@ -28,6 +29,8 @@ from storylens.plans.warehouse import Warehouse
 from storylens.schemas import PROCESSED, QUALITY_REPORT, STORY_COLUMNS
 from storylens.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     session.configure(spark)
@@ -376,7 +379,7 @@ def transform_landing(spark: SparkSession, root: str, run_date=None,
     day = _run_date(landed, run_date)
     out = processed_root or session.new_work_dir(spark, "processed")
     rows = landed_stories(landed, day).drop("landed_at", "payload")
-    storage.write_processed(rows, out)
+    storage.write_processed(rows, out, day)
     if not storage.processed_exists(spark, out, day):
         return spark.createDataFrame([], PROCESSED)
     return storage.read_processed(spark, out, day).drop("run_date")
@@ -478,16 +481,10 @@ def conform_report(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
     return load.conform_report(landed_stories(landed, run_dates))
 
 
-def loadable_run_dates(landed: DataFrame) -> list[dt.date]:
-    """Run dates whose own transformed rows pass load validation (one row per date)."""
-    dates = load.conforming_run_dates(landed_stories(landed)).collect()
-    return sorted(r["run_date"] for r in dates)
-
-
 def load_audit(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
-    """Audit of loading the given run dates (default: every date whose rows conform)."""
+    """Audit of loading the given run dates (default: the newest)."""
     landed, stored = _tables(spark, root, "landed_items", "stored_stories")
-    dates = run_dates if run_dates is not None else loadable_run_dates(landed)
+    dates = run_dates if run_dates is not None else latest_run_date(landed)
     return load.load_audit(landed_stories(landed, dates), stored)
 
 
@@ -499,9 +496,10 @@ def new_story_rows(spark: SparkSession, root: str, run_dates=None) -> DataFrame:
 
 def load_new_stories(spark: SparkSession, root: str, run_dates=None,
                      table_path: str | None = None) -> DataFrame:
-    """Load the given run dates into a copy of the stories table.
+    """Load the given run dates (default: the newest) into a copy of the stories table.
 
-    By default every run date whose own rows pass validation is loaded.
+    A batch that fails validation changes nothing.  The rows before, inserted, skipped and after are
+    logged.
 
     The table starts as ``stored_stories`` in a fresh folder unless
     ``table_path`` names an existing stories table.  Returns the table after
@@ -511,8 +509,10 @@ def load_new_stories(spark: SparkSession, root: str, run_dates=None,
     path = table_path or session.new_work_dir(spark, "stories")
     if table_path is None:
         storage.create_stories_table(stored, path)
-    dates = run_dates if run_dates is not None else loadable_run_dates(landed)
-    load.load_stories(landed_stories(landed, dates), path)
+    dates = run_dates if run_dates is not None else latest_run_date(landed)
+    done = load.load_stories(landed_stories(landed, dates), path)
+    log.info("stories: %d before, %d inserted, %d skipped, %d after; violations: %s",
+             done.rows_before, done.inserted, done.skipped, done.rows_after, done.violations)
     return storage.read_stories_table(spark, path)
 
 
@@ -572,6 +572,12 @@ def feed_churn(spark: SparkSession, root: str) -> DataFrame:
     return ingest.feed_churn(pulls)
 
 
+def poll_participation(spark: SparkSession, root: str) -> DataFrame:
+    """Per poll: its options, their votes and the leading option's share."""
+    (items,) = _tables(spark, root, "item_store")
+    return polls.poll_participation(items)
+
+
 def story_peak_rank(spark: SparkSession, root: str) -> DataFrame:
     """Per item in the top feed: best position, first and last seen, pulls listing it."""
     (pulls,) = _tables(spark, root, "feed_pulls")

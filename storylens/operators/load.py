@@ -104,17 +104,6 @@ def new_story_rows(batch: DataFrame, existing: DataFrame) -> DataFrame:
                        "posted_at", "hour_posted", "domain", "story_type")
 
 
-def conforming_run_dates(batch: DataFrame) -> DataFrame:
-    """Run dates whose own rows would load: one aggregate grouped by run date."""
-    checks = _violations()
-    per_date = batch.groupBy("run_date").agg(
-        *[F.count_if(cond).alias(name) for name, cond in checks.items()])
-    ok = F.lit(True)
-    for name in checks:
-        ok = ok & (F.col(name) == 0)
-    return per_date.where(ok).select("run_date")
-
-
 def load_audit(batch: DataFrame, existing: DataFrame) -> DataFrame:
     """How loading ``batch`` changes the table: rows before, inserted, skipped, after.
 
@@ -200,13 +189,6 @@ def load_stories(batch: DataFrame, table_path: str, load_run_date=None) -> LoadR
 
 # --- Reference SQL (DuckDB), used as tests -----------------------------------------------
 
-_LOADABLE_DATES_SQL = """
-SELECT run_date FROM ({t}) GROUP BY run_date
-HAVING count(*) FILTER (WHERE id IS NULL OR length("by") > 255 OR length(domain) > 255
-                        OR length(story_type) > 50
-                        OR score < -2147483648 OR score > 2147483647) = 0"""
-
-
 def _sqls(batch: str):
     conform = f"""
 SELECT count(*) AS batch_rows,
@@ -248,13 +230,12 @@ FROM ({firsts}) WHERE (SELECT ok FROM ({conform_ok}))"""
 
 def _all_sqls():
     from storylens.operators.transform import TRANSFORMED_LANDING_SQL as t
-    loadable = (f"SELECT * FROM ({t}) WHERE run_date IN "
-                f"({_LOADABLE_DATES_SQL.format(t=t)})")
+    newest = f"SELECT * FROM ({t}) WHERE run_date = (SELECT max(run_date) FROM landed_items)"
     conform, new_rows, _, _ = _sqls(t)
-    _, _, audit, loaded = _sqls(loadable)
+    _, _, audit, loaded = _sqls(newest)
     return conform, new_rows, audit, loaded
 
 
 # conform_report and new_story_rows cover every run date; load_audit and
-# load_new_stories cover the run dates whose own rows conform.
+# load_new_stories cover the newest.
 CONFORM_REPORT_SQL, NEW_STORY_ROWS_SQL, LOAD_AUDIT_SQL, LOAD_NEW_STORIES_SQL = _all_sqls()

@@ -194,8 +194,10 @@ def enforce(report: DataFrame) -> None:
         raise GateFailed("quality gate failed: " + ", ".join(failed_checks(failed)))
 
 
-def as_of_default(run_date: dt.date) -> dt.datetime:
-    """A run date's default as-of time: 08:00 UTC, when the daily run starts."""
+def as_of_default(run_date: dt.date | None) -> dt.datetime | None:
+    """A run date's default as-of time: 08:00 UTC, when the daily run starts; none without a date."""
+    if run_date is None:
+        return None
     return dt.datetime(run_date.year, run_date.month, run_date.day, 8, 0, 0,
                        tzinfo=dt.timezone.utc)
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, StructField,
                                StructType)
 
+from storylens import session
 from storylens.functions import columns as C
 from storylens.operators import load as load_ops
 from storylens.operators import quality, rollup, transform
@@ -43,6 +44,7 @@ from storylens.schemas import (DAILY_STATS_COLUMNS, PROCESSED, QUALITY_REPORT, R
 from storylens.session import path_exists
 from storylens.sources import landing as landing_src
 from storylens.sources import storage
+from storylens.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -120,6 +122,23 @@ def daily_run(spark: SparkSession, wh: Warehouse, pulls: DataFrame, items: DataF
         parsed.unpersist()
 
 
+def run_in_place(spark: SparkSession, root: str, base: str, run_date: dt.date | None = None,
+                 as_of: dt.datetime | None = None) -> RunResult:
+    """Run one date (default: the newest pull date) on the tables kept under ``base``.
+
+    The first run creates them from the stored tables under ``root``; every later one builds on them.
+    """
+    session.configure(spark)
+    pulls, items, landed, stored, stats = [read_table(spark, root, n) for n in (
+        "feed_pulls", "item_store", "landed_items", "stored_stories", "daily_stats")]
+    wh = Warehouse.under(base, mirror=True)
+    # The statistics are created last, so their folder tells that both tables exist.
+    if not path_exists(spark, wh.daily_stats_path):
+        wh.initialize(stored, stats)
+    day = run_date or pulls.agg(F.max(F.to_date("pulled_at"))).first()[0]
+    return daily_run(spark, wh, pulls, items, landed, day, as_of)
+
+
 def _gated_steps(spark: SparkSession, wh: Warehouse, run_date: dt.date, as_of, parsed: DataFrame,
                  result: RunResult, stop) -> RunResult:
     raw_rows = parsed.select("run_date", "landed_at", *[n for n, _ in RAW_FIELDS], "readable")
@@ -129,7 +148,7 @@ def _gated_steps(spark: SparkSession, wh: Warehouse, run_date: dt.date, as_of, p
         return stop("raw")
 
     batch = transform.transform_stories(parsed, keep=("run_date", "landed_at", "payload"))
-    storage.write_processed(batch.drop("landed_at", "payload"), wh.processed_root)
+    storage.write_processed(batch.drop("landed_at", "payload"), wh.processed_root, run_date)
 
     def processed_report() -> DataFrame:
         exists = storage.processed_exists(spark, wh.processed_root, run_date)

@@ -1,11 +1,7 @@
 """Refreshing the six dashboard datasets in one job.
 
-The type, hour and domain distributions and the headline totals come from a
-single ``GROUPING SETS`` aggregate over one scan of the stories table; the
-exact distinct-author count and the top stories are two more column-pruned
-passes; the recent statistics read the small daily_stats table.  Each
-dataset is written as its own small Parquet folder for the dashboard to
-read.
+Each dataset is one aggregate or top list over the columns it needs, written as its own small Parquet
+folder for the dashboard to read.
 """
 
 from __future__ import annotations
@@ -18,36 +14,16 @@ from storylens.operators import analytics
 
 MANIFEST = StructType([StructField("dataset", StringType()), StructField("rows", LongType())])
 
-_SETS = [["story_type"], ["hour_posted"], ["domain"], []]
-
-
-def _grouped(stories: DataFrame) -> DataFrame:
-    """Counts and mean scores per type, per hour, per domain and overall, in one pass."""
-    agg = stories.groupingSets(_SETS, "story_type", "hour_posted", "domain").agg(
-        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("count"),
-        F.avg("score").alias("avg_score"), F.max("score").alias("max_score"))
-    return agg
-
 
 def datasets(stories: DataFrame, daily_stats: DataFrame) -> dict[str, DataFrame]:
     """The six dashboard datasets, lazily."""
-    g = _grouped(stories)
-    # grouping_id bits: story_type=4, hour_posted=2, domain=1 (1 = aggregated away).
-    by_type = g.where(F.col("gid") == 3).select("story_type", "count", "avg_score")
-    by_hour = g.where(F.col("gid") == 5).select("hour_posted", "count", "avg_score")
-    by_domain = g.where((F.col("gid") == 6) & F.col("domain").isNotNull()
-                        & (F.col("domain") != ""))
-    totals = g.where(F.col("gid") == 7).select(
-        F.col("count").alias("total_stories"), "avg_score", "max_score",
-        stories.agg(F.count_distinct("by")).scalar().alias("unique_authors"))
     return {
         "recent_daily_stats": analytics.recent_daily_stats(daily_stats, 30),
         "top_stories": analytics.top_stories(stories, 20),
-        "type_distribution": by_type.orderBy(F.desc("count"), F.asc_nulls_first("story_type")),
-        "hour_distribution": by_hour.orderBy(F.asc_nulls_first("hour_posted")),
-        "top_domains": by_domain.orderBy(F.desc("count"), F.asc("domain")).limit(15)
-        .select("domain", "count", "avg_score"),
-        "overview": totals,
+        "type_distribution": analytics.type_distribution(stories),
+        "hour_distribution": analytics.hour_distribution(stories),
+        "top_domains": analytics.top_domains(stories, 15),
+        "overview": analytics.overview(stories),
     }
 
 

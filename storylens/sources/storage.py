@@ -43,8 +43,16 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_col: str, fmt: str =
 
 # --- processed partitions ---------------------------------------------------------------
 
-def write_processed(rows: DataFrame, root: str) -> None:
-    """Write transformed rows (with ``run_date``) as Parquet, replacing only their dates."""
+def write_processed(rows: DataFrame, root: str, run_date=None) -> None:
+    """Write transformed rows (with ``run_date``) as Parquet, replacing only their dates.
+
+    Give ``run_date`` when all rows belong to that date: its old rows then go even if there are no
+    new ones.
+    """
+    if run_date is not None and processed_exists(rows.sparkSession, root, run_date):
+        rows.select(*STORY_COLUMNS).write.mode("overwrite").parquet(
+            processed_partition_path(root, run_date))
+        return
     _dynamic_overwrite(rows.select("run_date", *STORY_COLUMNS), root, "run_date")
 
 
