@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut the documents into token pieces and give each its place in a training sequence."""
-    return packing.pack_documents(docs.select("doc_id", "text"), queries.tokenizer_file())
+    """Tokenise the documents and pack them into training sequences."""
+    return packing.training_sequences(docs, queries.tokenizer_file())
 
 
 STAGES = [
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over the documents of a warehouse root; returns the packed pieces."""
+    """All stages over the documents of a warehouse root; returns the training sequences."""
     docs = read_table(spark, root, "documents")
     folder = session.new_work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):

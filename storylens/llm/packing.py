@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storylens import session
 from storylens.llm.common import checkpointed, packed, with_new
 
 END = 0
@@ -75,11 +76,18 @@ def encoder_of(path: str) -> Encoder:
     return Encoder(path)
 
 
-def tokenize(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
+def narrowed(ids: bytes) -> bytes:
+    """The same token ids as 16-bit numbers when all of them fit, which halves what is written and moved."""
+    wide = np.frombuffer(ids, dtype="<u4")
+    return wide.astype("<u2").tobytes() if wide.max() < 1 << 16 else ids
+
+
+def tokenize(docs: DataFrame, tokenizer: str, size: int = 2048, narrow: bool = False) -> DataFrame:
     """The token pieces of each document: ``docs`` without ``text``, plus ``piece``, ``start``, ``length``, ``ids``.
 
     ``ids`` holds little-endian unsigned 32-bit token ids, the last piece ending with token 0.  Only
     documents longer than ``size`` tokens are cut.  ``tokenizer`` is a file readable by all executors.
+    With ``narrow``, pieces whose ids all fit hold 16-bit numbers instead.
     """
     shape = T.ArrayType(T.StructType([
         T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
@@ -94,7 +102,8 @@ def tokenize(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
                 cut = []
                 for text in texts.iloc[first:first + GROUP]:
                     ids = encoder.encode(text) + end
-                    cut.append([{"piece": n, "start": n * size, "length": len(part) // 4, "ids": part}
+                    cut.append([{"piece": n, "start": n * size, "length": len(part) // 4,
+                                 "ids": narrowed(part) if narrow else part}
                                 for n, part in enumerate(ids[a:a + 4 * size] for a in range(0, len(ids), 4 * size))])
                 yield pd.Series(cut)
 
@@ -234,10 +243,38 @@ def pack(pieces: DataFrame, size: int = 2048, spread: int = 256) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
-    """The pieces of each document with their places: ``docs`` without ``text``, plus the columns of
-    ``tokenize`` and ``pack``, with the checksum ``ids_crc32`` in place of the ids themselves.
+    """Where each piece of a document goes: ``docs`` without ``text``, plus the columns of ``tokenize`` and
+    ``pack``, with the checksum ``ids_crc32`` in place of the ids.
 
-    A loader that tokenises the documents again can write every piece straight to its place.
+    This is the plan alone; ``training_sequences`` gives the sequences themselves.
     """
     pieces = tokenize(docs, tokenizer, size)
     return pack(checkpointed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")), size)
+
+
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _joined(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """The ids of a sequence from those of its pieces and their lengths, which tell how wide an id is."""
+    for ids, lengths in batches:
+        for first in range(0, len(ids), GROUP):
+            part = slice(first, first + GROUP)
+            yield pd.Series([np.concatenate([np.frombuffer(b, f"<u{len(b) // n}").astype(np.int32)
+                                             for b, n in zip(*row)])
+                             for row in zip(ids.iloc[part], lengths.iloc[part])])
+
+
+def training_sequences(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
+    """The packed sequences of ``docs`` (``doc_id``, ``text``), one per row.
+
+    ``ids`` holds the token ids, at most ``size``, and ``pieces`` says in order which part of which document
+    lies at which ``offset``.  The pieces are written once to the shared checkpoint folder, so that counting
+    their lengths does not read the ids.
+    """
+    path = session.new_work_dir(docs.sparkSession, "pieces")
+    tokenize(docs.select("doc_id", "text"), tokenizer, size, narrow=True).write.option(
+        "compression", "zstd").parquet(path)
+    placed = pack(docs.sparkSession.read.parquet(path), size)
+    about = ["offset", "length", "doc_id", "piece", "start"]
+    held = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct(*about, "ids"))).alias("p"))
+    return held.select("sequence_id", _joined("p.ids", "p.length").alias("ids"),
+                       F.transform("p", lambda p: F.struct(*[p[c].alias(c) for c in about])).alias("pieces"))
