@@ -16,7 +16,7 @@ import html as entities
 import re
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,17 +32,20 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "dd",
           "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header",
           "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td",
           "tfoot", "th", "thead", "tr", "ul"}
+HEADINGS = {"h1": 1, "h2": 2, "h3": 3}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track",
         "wbr"}
 # Elements that an opening tag of the same kind closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-# Elements that are boilerplate by their meaning, and names that say so.
+# Elements that are boilerplate by their meaning, and names that hint at it.
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "header"}
 NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|recommend\w*|related|replies|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 ARTICLE = {"article", "main"}
+# Names of these say what the page has, such as has-sidebar.
+WHOLE = {"html", "body", "main", "article"}
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>|[^<]+|<",
                    re.S)
@@ -51,6 +54,16 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 BESIDE = 4
 WITHIN = 8
 CERTAIN = 1000
+NAMED_COST = 24
+
+
+@dataclass(frozen=True)
+class Around:
+    """What encloses a text: a boilerplate element, the number of the outermost article (0: none), and the
+    numbers of elements with a name that hints at boilerplate."""
+    boilerplate: bool = False
+    article: int = 0
+    named: frozenset[int] = frozenset()
 
 
 @dataclass
@@ -58,15 +71,15 @@ class Block:
     text: str
     linked: int
     parent: int
-    inside: frozenset
-    heading: bool
+    around: Around
+    level: int
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with what surrounds each."""
     found: list[Block] = []
     # (tag, number of its element, what surrounds its text)
-    open_tags: list[tuple[str, int, frozenset]] = [("", 0, frozenset())]
+    open_tags: list[tuple[str, int, Around]] = [("", 0, Around())]
     words: list[str] = []
     linked = number = links = 0
 
@@ -76,7 +89,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             parent = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] in BLOCKS), 0)
             above = open_tags[parent - 1][1] if parent else 0
-            found.append(Block(text, linked, above, open_tags[-1][2], open_tags[parent][0] in ("h1", "h2", "h3")))
+            found.append(Block(text, linked, above, open_tags[-1][2], HEADINGS.get(open_tags[parent][0], 0)))
         words.clear()
         linked = 0
 
@@ -118,22 +131,40 @@ def blocks(page: str) -> list[Block]:
         number += 1
         named = " ".join(a or b or c for a, b, c in NAMED.findall(match[3])) if match[3] else ""
         around = open_tags[-1][2]
-        if tag in ARTICLE:
-            around = around | {"article"}
-        if tag in BOILERPLATE and not (tag == "header" and "article" in around) or named and NAMES.search(named):
-            around = around | {"boilerplate"}
+        if tag in ARTICLE and not around.article:
+            around = replace(around, article=number)
+        if tag in BOILERPLATE and not (tag == "header" and around.article):
+            around = replace(around, boilerplate=True)
+        if named and tag not in WHOLE and NAMES.search(named):
+            around = replace(around, named=around.named | {number})
         open_tags.append((tag, number, around))
         links += tag == "a"
     end_block()
     return found
 
 
-def costs(block: Block) -> tuple[int, int]:
+def hints(found: list[Block]) -> list[frozenset[int]]:
+    """The named elements around each block, without those that hold the page's title or its longest text.
+
+    Such an element is named for something else that it holds, or for its place in the article.
+    """
+    open_blocks = [b for b in found if not b.around.boilerplate]
+    titles = [b for b in open_blocks if b.level]
+    title = min(titles, key=lambda b: (b.level, not b.around.article), default=None)
+    # An article within a named element may be a comment or a teaser.
+    own = lambda b: b.around.article > 0 and all(n > b.around.article for n in b.around.named)
+    longest = max(open_blocks, key=lambda b: (own(b), len(b.text) - b.linked), default=None)
+    holders = frozenset().union(*[b.around.named for b in (title, longest) if b])
+    return [b.around.named - holders for b in found]
+
+
+def costs(block: Block, named: frozenset[int]) -> tuple[int, int]:
     """What it costs to call a block boilerplate, and what to call it content."""
-    if "boilerplate" in block.inside:
+    if block.around.boilerplate:
         return 0, CERTAIN
-    content = min(len(block.text) // 20, 20) + 12 * ("article" in block.inside) + 6 * block.heading
-    boilerplate = 3 + 24 * block.linked // max(len(block.text), 1)
+    article = block.around.article > 0 and all(n > block.around.article for n in named)
+    content = min(len(block.text) // 20, 20) + 12 * article + 6 * (block.level > 0)
+    boilerplate = 3 + 24 * block.linked // max(len(block.text), 1) + NAMED_COST * bool(named)
     return content, boilerplate
 
 
@@ -177,14 +208,17 @@ def content_side(wanted: list[tuple[int, int]], edges: list[tuple[int, int, int]
 def main_text(page: str | None) -> str:
     """The content blocks of a page, one per line."""
     found = blocks(page or "")
+    named = hints(found)
     edges, last = [], {}
     for i, block in enumerate(found):
-        if i:
+        # A name sets its element apart from what is around it.
+        if i and named[i - 1] == named[i]:
             edges.append((i - 1, i, BESIDE))
-        if block.parent in last:
-            edges.append((last[block.parent], i, WITHIN))
-        last[block.parent] = i
-    return "\n".join(b.text for b, kept in zip(found, content_side([costs(b) for b in found], edges)) if kept)
+        if (place := (block.parent, named[i])) in last:
+            edges.append((last[place], i, WITHIN))
+        last[place] = i
+    wanted = [costs(b, n) for b, n in zip(found, named)]
+    return "\n".join(b.text for b, kept in zip(found, content_side(wanted, edges)) if kept)
 
 
 def extract(pages: DataFrame) -> DataFrame:
