@@ -69,7 +69,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the probability of each kind of abuse and whether it is toxic."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     labels = read_table(spark, root, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic")
     chain = toxicity.fit_sample(docs.join(labels, "doc_id"))
     return toxicity.classify(docs, chain).select("doc_id", *toxicity.CHAIN, "is_toxic")

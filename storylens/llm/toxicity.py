@@ -4,8 +4,9 @@ Categories are predicted one after the other by linear models over the words of
 also sees the probabilities that the earlier ones gave.  When fitting, those come from models that have
 not seen the document (out-of-fold), so that a later model does not trust them more than it should.
 
-Labelled data often says only whether a document is toxic.  ``SEEDS`` then stand in for finer labels: a
-toxic document belongs to a category when it holds one of its words.
+Labelled data often says only whether a document is toxic.  Finer categories are then found in the toxic
+documents of each language: the terms that tell them from others fall into two kinds by the documents that
+they share, and a toxic document is of a kind when it holds one of its terms.
 
 Defined results: NULL and blank texts are scored as texts without words; repeated rows get equal scores;
 an empty table gives no rows; columns named like a result column are replaced.
@@ -25,12 +26,8 @@ from pyspark.sql import functions as F
 
 from storylens.llm.common import bounded_sample, packed, with_new
 
-# Words that tell the kind of abuse in a document already labelled toxic.
-SEEDS = {
-    "insult": ["idiot", "moron", "stupid", "loser", "clown"],
-    "contempt": ["pathetic", "worthless", "disgusting", "scum", "trash"],
-}
-CHAIN = [*SEEDS, "toxic"]
+KINDS = ["kind_1", "kind_2"]
+CHAIN = [*KINDS, "toxic"]
 WORDS = re.compile(r"[^\W\d_]+").findall
 # Abuse is compounded and inflected, so the first letters of a longer word count as well.
 STEM = 5
@@ -92,6 +89,30 @@ def vocabulary(texts: list[str | None], toxic: np.ndarray, words: int, least: in
     return sorted(known, key=lambda w: (-apart(w), w))[:words]
 
 
+def kinds(held: list[set[str]], toxic: np.ndarray, most: int = 60, least: int = 3) -> np.ndarray:
+    """Which of the two kinds each document of one language is of, from its terms: a row per document.
+
+    The most telling term stands for the first kind, a telling one that shares few documents with it for the
+    second; every other telling term joins the nearer.
+    """
+    out = np.zeros((len(held), len(KINDS)))
+    bad = np.flatnonzero(toxic)
+    counts = Counter(w for i in bad for w in held[i])
+    clean = Counter(w for i in np.flatnonzero(toxic == 0) for w in held[i] & counts.keys())
+    share = lambda w: (counts[w] / len(bad), clean[w] / max(1, len(held) - len(bad)))
+    telling = {w: p - q for w, n in counts.items() if n >= least for p, q in [share(w)] if p > 5 * q}
+    chosen = sorted(telling, key=lambda w: (-telling[w], w))[:most]
+    if not chosen:
+        return out
+    has = np.array([[w in held[i] for w in chosen] for i in bad], dtype=float)
+    both = has.T @ has
+    near = both / (both.diagonal()[:, None] + both.diagonal() - both)
+    other = np.argmax(np.array([telling[w] for w in chosen]) * (1 - near[0]))
+    second = near[:, other] > near[:, 0]
+    out[bad, 0], out[bad, 1] = has[:, ~second].any(axis=1), has[:, second].any(axis=1)
+    return out
+
+
 def fit(texts: list[str | None], labels: dict[str, np.ndarray], words: int = 400, folds: int = 5) -> Chain:
     """Fit the chain in the order of ``labels``; the last category picks the words."""
     chain = Chain({w: i for i, w in enumerate(vocabulary(texts, list(labels.values())[-1], words))})
@@ -108,15 +129,22 @@ def fit(texts: list[str | None], labels: dict[str, np.ndarray], words: int = 400
 
 
 def fit_sample(labelled: DataFrame, documents: int = 2000) -> Chain | None:
-    """Fit on up to ``documents`` rows of each label from ``(doc_id, text, toxic)``; None without labels."""
-    rows = bounded_sample(labelled.select("doc_id", "text", "toxic"), "toxic", "doc_id", documents)
+    """Fit on up to ``documents`` rows of each label from ``(doc_id, text, toxic)``; None without labels.
+
+    A column ``lang`` tells the languages apart; without it all documents count as one.
+    """
+    lang = F.col("lang") if "lang" in labelled.columns else F.lit(None).cast("string")
+    rows = bounded_sample(labelled.select("doc_id", "text", "toxic", lang.alias("lang")), "toxic", "doc_id", documents)
     if not rows:
         return None
     rows.sort(key=lambda r: r["_spot"])
     texts, toxic = [r["text"] for r in rows], np.array([r["toxic"] for r in rows], dtype=float)
     held = [terms(t) for t in texts]
-    labels = {c: toxic * np.array([not h.isdisjoint(seeds) for h in held]) for c, seeds in SEEDS.items()}
-    return fit(texts, labels | {"toxic": toxic})
+    found = np.zeros((len(rows), len(KINDS)))
+    for language in {r["lang"] for r in rows}:
+        at = [i for i, r in enumerate(rows) if r["lang"] == language]
+        found[at] = kinds([held[i] for i in at], toxic[at])
+    return fit(texts, dict(zip(KINDS, found.T)) | {"toxic": toxic})
 
 
 def classify(docs: DataFrame, chain: Chain | None, threshold: float = 0.35) -> DataFrame:
