@@ -19,15 +19,25 @@ from storylens.llm.common import packed, with_new
 
 ROUNDS = 8
 
+# Country codes, which also end where no space follows.
+COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 # What may hold personal data.  Each starts only where no earlier character could belong to it, which
 # keeps matching linear on long texts.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "ip": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "date": r"(?<![\p{L}\p{N}])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?!\d)",
+    "date": r"(?<![\p{L}\p{N}])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.-]\d{2}[/.-]\d{4})(?!\d)",
     "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\p{L}\p{N}])",
-    "secret": r"(?<![\p{L}\p{N}])(?=[0-9a-f]{0,31}\d)[0-9a-f]{32,128}(?![\p{L}\p{N}])",
+    # Numbers with a country code, then German and British, French, and Spanish ones without.
+    "local phone": r"(?<![\p{L}\p{N}+]|\d[ .-])(?:" + COUNTRY + r"[ .-]?(?:\(0\) ?)?(?=(?:[ ()./-]{0,2}\d){7})"
+                   r"\(?\d{1,12}\)?(?:[ ./-]{1,2}\d{2,8}){0,4}"
+                   r"|(?=\(?(?:\d[ ()/-]{0,2}){9})\(?0\d{1,4}\)?[ /-]\d{3,8}(?:[ -]\d{2,5}){0,2}"
+                   r"|0\d(?:[ .-]\d{2}){4}"
+                   r"|[6-9]\d{2}(?:[ -]\d{2}){3}|[89]\d[ -]\d{3}(?:[ -]\d{2}){2}|[67]\d{2}(?:[ -]\d{3}){2}"
+                   r")(?![\p{L}\p{N}]|[ .-]\d)",
+    "secret": r"(?<![\p{L}\p{N}])(?=[0-9A-Fa-f]{0,31}\d)[0-9A-Fa-f]{32,128}(?![\p{L}\p{N}])",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -110,6 +120,13 @@ def _phone(found: Column, key: str, reverse: bool) -> Column:
     return _filled(found, F.concat(code, _permuted_digits(F.right(digits, F.lit(10)), f"{key}|phone", reverse)))
 
 
+def _local_phone(found: Column, key: str, reverse: bool) -> Column:
+    """The country code stays, or the first digit where there is none; Spanish numbers keep theirs in both forms."""
+    kept = _digits(F.regexp_extract(found, r"^(?:\+34[ .-]?\d|" + COUNTRY + r"(?:[ .-]?\(0\))?|\(?\d)", 0))
+    rest = F.substring(_digits(found), F.length(kept) + 1, F.length(found))
+    return _filled(found, F.concat(kept, _permuted_digits(rest, f"{key}|phone", reverse)))
+
+
 def _ip(found: Column, key: str, reverse: bool) -> Column:
     parts = F.transform(F.split(found, r"\."), lambda c: c.cast("int"))
     return F.when(F.forall(parts, lambda x: x < 256), F.array_join(
@@ -117,10 +134,12 @@ def _ip(found: Column, key: str, reverse: bool) -> Column:
 
 
 def _date(found: Column, key: str, reverse: bool) -> Column:
-    """Day, month and year keep their order and separators; the century stays."""
-    changed = found
-    for shape, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d{2}/", "dd/MM/yyyy"), (r"^\d{2}\.", "dd.MM.yyyy")):
-        day = F.to_date(F.try_to_timestamp(found, F.lit(form)))
+    """Day, month and year keep their order and separators; the century stays.
+
+    A date with slashes is month-first only if it cannot be day-first.  It is permuted until that holds again,
+    so that it can be reversed.
+    """
+    def permuted(day: Column) -> Column:
         century = F.floor(F.year(day) / 100).cast("int")
         start = F.make_date(century * 100, F.lit(1), F.lit(1))
         moved = F.lit(None).cast("date")
@@ -130,8 +149,17 @@ def _date(found: Column, key: str, reverse: bool) -> Column:
                            f"{key}|date", reverse)
             moved = F.when((century % 4 == 0) == long_century,
                            F.date_add(start, F.get(pair, F.lit(0)) * low + F.get(pair, F.lit(1)))).otherwise(moved)
-        changed = F.when(found.rlike(shape), F.coalesce(F.date_format(moved, form), found)).otherwise(changed)
-    return changed
+        return moved
+
+    results = []
+    for form in ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy", "dd-MM-yyyy"):
+        shape = "^" + form.translate(str.maketrans({"y": r"\d", "M": r"\d", "d": r"\d", ".": r"\."})) + "$"
+        day = F.to_date(F.try_to_timestamp(F.when(found.rlike(shape), found), F.lit(form)))
+        results.append(F.date_format(permuted(day), form))
+    late = F.to_date(F.try_to_timestamp(F.when(found.rlike(r"^\d\d/(1[3-9]|[23]\d)/"), found), F.lit("MM/dd/yyyy")))
+    again = F.aggregate(F.sequence(F.lit(1), F.lit(60)), permuted(late),
+                        lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(permuted(d)))
+    return F.coalesce(*results, F.date_format(F.when(late.isNotNull(), again), "MM/dd/yyyy"), found)
 
 
 def _characters(found: Column, key: str, reverse: bool, alphabets: tuple[str, ...]) -> Column:
@@ -170,6 +198,9 @@ def pseudonym(found: Column, key: str, reverse: bool = False) -> Column:
             .when(whole("date"), _date(found, key, reverse))
             .when(whole("phone"), _phone(found, key, reverse))
             .when(whole("card"), _card(found, key, reverse))
+            .when(whole("local phone"), _local_phone(found, key, reverse))
+            # With capitals, digits stay digits and letters keep their case.
+            .when(found.rlike("[A-F]"), _characters(found, f"{key}|secret", reverse, (HEX[:10], HEX[10:], "ABCDEF")))
             .otherwise(_characters(found, f"{key}|secret", reverse, (HEX,))))
 
 
