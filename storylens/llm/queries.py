@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens.llm import (
-    language_id, line_quality, main_text, packing, pseudonyms, quality_rules, simhash_dedup, source_mixing,
-    toxicity, vector_dedup)
+    fill_in_middle, importance, language_id, line_quality, main_text, packing, pseudonyms, quality_rules,
+    simhash_dedup, source_mixing, toxicity, vector_dedup)
 from storylens.llm.common import checkpointed, word_count
 from storylens.tables import read_table
 
@@ -95,3 +95,19 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Per web page: its main text without menus, adverts and other boilerplate."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
     return main_text.extract(pages).select("page_id", "url", "text", "n_chars")
+
+
+def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how it is arranged for learning to fill in the middle, and digests of output and round trip."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = fill_in_middle.rearrange(docs)
+    back = fill_in_middle.restored("output", "form")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+                        F.sha2(back, 256).alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its weight and score by likeness to the benchmark texts, and its rank if it is drawn."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = importance.resample(docs, read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")

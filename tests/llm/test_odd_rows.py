@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from storylens.llm import (
-    language_id, line_quality, main_text, packing, pseudonyms, quality_rules, simhash_dedup, source_mixing, toxicity)
+    fill_in_middle, importance, language_id, line_quality, main_text, packing, pseudonyms, quality_rules,
+    simhash_dedup, source_mixing, toxicity)
 from storylens.llm.common import word_count
 
 LONG = "the long text of a very patient writer goes on and on, " * 2000
@@ -28,6 +29,8 @@ OPERATORS = {
     "language": (lambda d: language_id.identify(d, {"en": b"the of and words here", "fr": b"le la les et"}), "score"),
     "line quality": (lambda d: line_quality.score(d, MODEL), "score"),
     "toxicity": (lambda d: toxicity.classify(d, None), "toxic"),
+    "fill in middle": (fill_in_middle.rearrange, "output"),
+    "resampling": (lambda d: importance.resample(d, d), "score"),
     "main text": (lambda d: main_text.extract(d.withColumnRenamed("text", "html")), "n_chars"),
 }
 
