@@ -148,12 +148,13 @@ class LoadResult:
     violations: dict
 
 
-def load_stories(batch: DataFrame, table_path: str, load_run_date=None) -> LoadResult:
+def load_stories(batch: DataFrame, table_path: str, load_run_date=None,
+                 table_name: str | None = None) -> LoadResult:
     """Validate ``batch``, then append its new ids to the stories table at ``table_path``.
 
-    The table is Parquet with the stories columns plus ``load_run_date``
+    The table is Parquet with the stories columns, partitioned by ``load_run_date``
     (the run date whose load inserted the row; NULL for rows that predate
-    the library).  Validation and the count of stored rows happen before the
+    the library).  ``table_name`` is its name in the catalog, if it is registered there.  Validation and the count of stored rows happen before the
     write; the inserted count is observed during the write itself, since a
     lazy anti-join evaluated afterwards would see its own output.
     """
@@ -179,7 +180,7 @@ def load_stories(batch: DataFrame, table_path: str, load_run_date=None) -> LoadR
               for c in STORY_COLUMNS],
             load_date.alias("load_run_date"))
         to_write = to_write.observe(observation, F.count(F.lit(1)).alias("inserted"))
-        storage.append_stories(to_write, table_path)
+        storage.append_stories(to_write, table_path, table_name)
         inserted = int(observation.get.get("inserted", 0) or 0)
         return LoadResult(True, before, inserted, report["batch_rows"] - inserted,
                           before + inserted, violations)

@@ -161,7 +161,7 @@ def _gated_steps(spark: SparkSession, wh: Warehouse, run_date: dt.date, as_of, p
     if not ok:
         return stop("processed")
 
-    result.load = load_ops.load_stories(batch, wh.stories_path, run_date)
+    result.load = load_ops.load_stories(batch, wh.stories_path, run_date, wh.stories_table)
     if not result.load.ok:
         return stop("load")
 
@@ -194,18 +194,14 @@ def _gate_measures(parsed: DataFrame) -> DataFrame:
     """Raw, processed and load-validation measures of every run date in one aggregate."""
     titled = F.col("title").isNotNull()
     ts = C.posted_at("time")
-    strict = C.strict_domain("url")
-    kind = C.story_type("title")
-    viol = (F.col("id").isNull()
-            | (F.length("by") > 255) | (F.length(strict) > 255) | (F.length(kind) > 50)
-            | (F.col("score") < -2147483648) | (F.col("score") > 2147483647))
-    return parsed.groupBy("run_date").agg(
+    rows = parsed.withColumns({"domain": C.strict_domain("url"), "story_type": C.story_type("title")})
+    return rows.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct("id")).alias("ids"),
         F.count_if(C.is_incomplete()).alias("incomplete"),
         F.count_if(titled).alias("p_rows"),
         F.count_if(titled & (F.col("id").isNull() | ts.isNull())).alias("p_nulls"),
-        F.count_if(titled & viol).alias("violations"),
+        F.count_if(titled & load_ops.violates_limits()).alias("violations"),
     )
 
 
@@ -333,7 +329,8 @@ def _materialize_backfill(spark: SparkSession, wh: Warehouse, table: DataFrame,
         batch = landing_src.for_run_dates(plan.batch, todo)
         storage.write_processed(batch.drop("landed_at", "payload"), wh.processed_root)
         missing = inserted.join(table.select("id"), "id", "left_anti")
-        storage.append_stories(missing, wh.stories_path)
+        storage.append_stories(storage.by_partition(missing, storage.LOAD_DATE), wh.stories_path,
+                               wh.stories_table)
         finished = [r["run_date"] for r in outcomes if r["completed"] and r["run_date"] in todo]
         if finished:
             dates = spark.createDataFrame([(d,) for d in finished], "stat_date date")

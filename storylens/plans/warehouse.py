@@ -15,7 +15,7 @@ class Warehouse:
 
     ``landing_root`` holds JSON Lines landings partitioned by ``run_date``;
     ``processed_root`` the processed Parquet partitions; ``stories_path`` the
-    insert-only stories table; ``daily_stats_path`` the roll-up partitioned
+    insert-only stories table, partitioned by the date that loaded a row; ``daily_stats_path`` the roll-up partitioned
     by ``stat_date``; ``runs_path`` the per-date run log; ``staging_root``
     typed copies of landings that several steps read; ``mirror_root`` an
     optional second copy of each landing.
@@ -44,13 +44,17 @@ class Warehouse:
     def register(self, spark: SparkSession, database: str | None = None) -> tuple[str, str]:
         """Register the stories and daily_stats folders as catalog tables.
 
-        Later daily_stats upserts then also recover the table's partitions, so
-        readers of the catalog table see every written date.
+        Later loads and daily_stats upserts then also recover the tables' partitions,
+        so readers of the catalog tables see every written date.
         """
         names = storage.ensure_tables(spark, self.stories_path, self.daily_stats_path, database)
         self.catalog["stories"], self.catalog["daily_stats"] = names
         return names
 
+    @property
+    def stories_table(self) -> str | None:
+        return self.catalog.get("stories")
+
     @property
     def daily_stats_table(self) -> str | None:
         return self.catalog.get("daily_stats")

@@ -4,7 +4,8 @@ All writes are idempotent per key so a stopped job can simply run again:
 
 * processed partitions and raw landings use dynamic partition overwrite, so
   writing a run date replaces exactly that date, whole;
-* the stories table only ever receives appends of ids it does not hold;
+* the stories table only ever receives appends of ids it does not hold; it is partitioned by the run date
+  that loaded a row, so removing rows later rewrites only the loads that held them;
 * daily_stats is partitioned by ``stat_date`` and upserted by overwriting
   the partitions of the computed dates only.
 """
@@ -90,7 +91,7 @@ def stories_table_schema() -> StructType:
 def create_stories_table(stories: DataFrame, path: str) -> None:
     """Start a stories table from existing rows (their load date is unknown, NULL)."""
     (stories.select(*STORY_COLUMNS).withColumn(LOAD_DATE, F.lit(None).cast("date"))
-     .write.mode("errorifexists").parquet(path))
+     .write.mode("errorifexists").partitionBy(LOAD_DATE).parquet(path))
 
 
 def read_stories_table(spark: SparkSession, path: str, with_load_date: bool = False) -> DataFrame:
@@ -98,9 +99,22 @@ def read_stories_table(spark: SparkSession, path: str, with_load_date: bool = Fa
     return df if with_load_date else df.select(*STORY_COLUMNS)
 
 
-def append_stories(rows: DataFrame, path: str) -> None:
-    """Append rows (stories columns plus the load date) to the stories table."""
-    rows.select(*STORY_COLUMNS, LOAD_DATE).write.mode("append").parquet(path)
+def append_stories(rows: DataFrame, path: str, table_name: str | None = None) -> None:
+    """Append rows (stories columns plus the load date) to the stories table.
+
+    Rows of many load dates are best passed through :func:`by_partition` first.  When the table is
+    registered in the catalog, give its name so that its readers see new load dates.
+    """
+    rows.select(*STORY_COLUMNS, LOAD_DATE).write.mode("append").partitionBy(LOAD_DATE).parquet(path)
+    show_partitions(rows.sparkSession, path, table_name)
+
+
+def show_partitions(spark: SparkSession, path: str, table_name: str | None) -> None:
+    """Let readers see partitions written by path: refresh cached listings and the catalog table, if any."""
+    spark.catalog.refreshByPath(path)
+    if table_name:
+        spark.catalog.recoverPartitions(table_name)
+        spark.catalog.refreshTable(table_name)
 
 
 # --- daily_stats -------------------------------------------------------------------------
@@ -126,19 +140,16 @@ def upsert_daily_stats(spark: SparkSession, updates: DataFrame, path: str,
     the new dates.
     """
     _dynamic_overwrite(updates.select(*DAILY_STATS_COLUMNS), path, "stat_date")
-    spark.catalog.refreshByPath(path)
-    if table_name:
-        spark.catalog.recoverPartitions(table_name)
-        spark.catalog.refreshTable(table_name)
+    show_partitions(spark, path, table_name)
 
 
 def ensure_tables(spark: SparkSession, stories_path: str, daily_stats_path: str,
                   database: str | None = None) -> tuple[str, str]:
     """Register the stories and daily_stats folders as catalog tables if absent.
 
-    Returns the two qualified table names.  The daily_stats table is
-    partitioned by ``stat_date``; partitions written by path become visible
-    after :func:`upsert_daily_stats` recovers them.
+    Returns the two qualified table names.  Both tables are partitioned;
+    partitions written by path become visible when :func:`append_stories` and
+    :func:`upsert_daily_stats` are given the table's name.
     """
     prefix = f"{database}." if database else ""
     if database:
@@ -147,7 +158,8 @@ def ensure_tables(spark: SparkSession, stories_path: str, daily_stats_path: str,
     spark.sql(f"""CREATE TABLE IF NOT EXISTS {stories}
         (id BIGINT, title STRING, `by` STRING, score INT, posted_at TIMESTAMP,
          hour_posted INT, domain STRING, story_type STRING, {LOAD_DATE} DATE)
-        USING parquet LOCATION '{stories_path}'""")
+        USING parquet PARTITIONED BY ({LOAD_DATE}) LOCATION '{stories_path}'""")
+    spark.catalog.recoverPartitions(stories)
     register_daily_stats(spark, daily_stats_path, stats)
     return stories, stats
 

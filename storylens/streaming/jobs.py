@@ -113,7 +113,7 @@ def load_batch(batch: DataFrame, batch_id: int, stories_path: str, set_aside_dir
     table = load.ids_in_range_of(logged, storage.read_stories_table(spark, stories_path))
     to_append = logged.join(table, "id", "left_anti").select(
         *STORY_COLUMNS, F.col("run_date").alias(storage.LOAD_DATE))
-    storage.append_stories(to_append, stories_path)
+    storage.append_stories(storage.by_partition(to_append, storage.LOAD_DATE), stories_path)
 
 
 def start_story_load(spark: SparkSession, source_dir: str, stories_path: str, checkpoint: str,
