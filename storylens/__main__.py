@@ -3,10 +3,12 @@
     python -m storylens daily_stats_all_dates /data/warehouse --show 20
     python -m storylens top_domains /data/warehouse --output /data/reports/top_domains
     python -m storylens daily_run /data/warehouse --keep /data/live --run-date 2025-02-01
+    python -m storylens purge_deleted_items /data/warehouse --keep /data/live
     python -m storylens --list
 
 With ``--keep`` the daily run works on the tables in that folder and leaves its result there.  It prints
-the checks of each stage and the rows loaded, and ends with status 1 when it was stopped.
+the checks of each stage and the rows loaded, and ends with status 1 when it was stopped.  The purge likewise
+removes deleted items from the tables in that folder.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ import sys
 
 from storylens import jobs, session
 from storylens.operators import quality
-from storylens.plans import daily
+from storylens.plans import daily, purge
+from storylens.plans.warehouse import Warehouse
+from storylens.tables import read_table
 
 
 def available() -> dict:
@@ -48,6 +52,16 @@ def run_day(spark, root: str, base: str, run_date: dt.date | None, as_of: dt.dat
     return 1
 
 
+def purge_kept(spark, root: str, base: str) -> int:
+    """Remove items that the source marks as deleted from the tables under ``base``."""
+    items = read_table(session.configure(spark), root, "item_store")
+    rewritten = purge.purge_deleted(spark, Warehouse.under(base, mirror=True), items, f"{base}/purge",
+                                    f"{base}/set_aside")
+    for name, dates in rewritten.items():
+        print(f"{name}: {dates} dates rewritten")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="storylens", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -56,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--output", help="write the result as Parquet to this path instead")
     parser.add_argument("--master", help="Spark master, e.g. local[*] (default: spark-submit's)")
-    parser.add_argument("--keep", help="daily_run: folder of the tables to update")
+    parser.add_argument("--keep", help="daily_run, purge_deleted_items: folder of the tables to update")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, help="with --keep: the date to run")
     parser.add_argument("--as-of", type=dt.datetime.fromisoformat,
                         help="with --keep: the time that ages are measured from")
@@ -69,9 +83,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.root:
         parser.error(f"unknown job {args.job!r} or missing root; see --list")
-    if args.keep and args.job != "daily_run":
-        parser.error("--keep goes with daily_run only")
+    if args.keep and args.job not in ("daily_run", "purge_deleted_items"):
+        parser.error("--keep goes with daily_run and purge_deleted_items only")
     spark = session.build_session(master=args.master)
+    if args.keep and args.job == "purge_deleted_items":
+        return purge_kept(spark, args.root, args.keep)
     if args.keep:
         return run_day(spark, args.root, args.keep, args.run_date, args.as_of)
     result = registry[args.job](spark, args.root)

@@ -25,8 +25,9 @@ from storylens.sources import storage
 from storylens.plans import daily as daily_plan
 from storylens.plans import dashboard as dashboard_plan
 from storylens.plans import ingest as ingest_plan
+from storylens.plans import purge as purge_plan
 from storylens.plans.warehouse import Warehouse
-from storylens.schemas import PROCESSED, QUALITY_REPORT, STORY_COLUMNS
+from storylens.schemas import LANDING, PROCESSED, QUALITY_REPORT, STORY_COLUMNS
 from storylens.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -659,6 +660,17 @@ def backfill_runs(spark: SparkSession, root: str) -> DataFrame:
     return wh.stories(spark)
 
 
+def purge_deleted_items(spark: SparkSession, root: str) -> DataFrame:
+    """Remove deleted items from copies of the landing, stories and statistics; return the landing left."""
+    items, landed, stored, stats = _tables(spark, root, "item_store", "landed_items", "stored_stories",
+                                           "daily_stats")
+    wh = _warehouse(spark, stored, stats, "purge")
+    path = f"{wh.staging_root}/landed"
+    storage.by_partition(landed, "run_date").write.partitionBy("run_date").parquet(path)
+    purge_plan.purge_deleted(spark, wh, items, f"{wh.staging_root}/purge", f"{wh.staging_root}/set_aside", path)
+    return spark.read.schema(LANDING).parquet(path).select(*LANDING.names)
+
+
 def dashboard_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the six dashboard datasets; return each dataset's row count."""
     stored, stats = _tables(spark, root, "stored_stories", "daily_stats")

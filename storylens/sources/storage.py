@@ -42,6 +42,17 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_col: str, fmt: str =
     writer.format(fmt).save(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_col: str, values: list,
+                       fmt: str = "parquet") -> None:
+    """Make the partitions ``values`` of a dataset hold exactly ``rows``, which may leave some of them empty."""
+    _dynamic_overwrite(rows, path, partition_col, fmt)
+    filled = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    for value in set(values) - filled:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        (rows.drop(partition_col).limit(0).write.mode("overwrite").format(fmt)
+         .save(f"{path.rstrip('/')}/{partition_col}={folder}"))
+
+
 # --- processed partitions ---------------------------------------------------------------
 
 def write_processed(rows: DataFrame, root: str, run_date=None) -> None:
