@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens import session
-from storylens.operators import (analytics, approx, ingest, landing_audit, load, polls, quality,
-                                 rollup, transform)
+from storylens.operators import (analytics, approx, feed_spells, forecast, history, ingest, landing_audit,
+                                 links, load, polls, quality, rollup, titles, transform)
 from storylens.sources import landing as landing_src
 from storylens.sources import storage
 from storylens.plans import daily as daily_plan
@@ -585,6 +585,44 @@ def story_peak_rank(spark: SparkSession, root: str) -> DataFrame:
     return ingest.story_peak_rank(pulls)
 
 
+def top_feed_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Per item: each unbroken stay in the top feed's head, with its best position."""
+    (pulls,) = _tables(spark, root, "feed_pulls")
+    return feed_spells.feed_spells(pulls)
+
+
+def reposted_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links submitted more than once, with their first and their most successful post."""
+    (items,) = _tables(spark, root, "item_store")
+    return links.reposted_links(items)
+
+
+def story_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each landed story, with the time for which it held."""
+    (landed,) = _tables(spark, root, "landed_items")
+    return history.story_history(landing_src.parse_payloads(landed, keep_payload=True))
+
+
+def final_score_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Per story first landed in the last 30 days: its later score as forecast from the first landing."""
+    (landed,) = _tables(spark, root, "landed_items")
+    parsed = landing_src.parse_payloads(landed, keep_payload=True)
+    return forecast.score_forecasts(
+        transform.transform_stories(parsed, keep=("run_date", "landed_at", "payload")), days=30)
+
+
+def trending_title_words(spark: SparkSession, root: str) -> DataFrame:
+    """Per week: the twenty title words whose share of stories rose most against the four weeks before."""
+    (stories,) = _tables(spark, root, "stored_stories")
+    return titles.trending_words(stories, n=20, weeks=4)
+
+
+def title_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored story: whether its title sounds positive, neutral or negative."""
+    (stories,) = _tables(spark, root, "stored_stories")
+    return titles.title_sentiment(stories)
+
+
 # --- composed jobs --------------------------------------------------------------------------
 
 def latest_pull_date(pulls: DataFrame) -> dt.date | None:
