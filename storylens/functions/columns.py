@@ -129,9 +129,14 @@ def or_na(c: Column | str) -> Column:
     return F.coalesce(_c(c), F.lit(NOT_AVAILABLE))
 
 
+def age_seconds(time: Column | str, as_of: Column) -> Column:
+    """Seconds from an epoch time to ``as_of``, as a decimal that holds the age of any BIGINT time."""
+    return F.unix_seconds(as_of).cast("decimal(20,0)") - _c(time).cast("decimal(20,0)")
+
+
 def age_hours(time: Column | str, as_of: Column) -> Column:
-    """Fractional hours from an epoch time to ``as_of``; negative when later, NULL beyond 64 bits."""
-    return F.try_subtract(F.unix_seconds(as_of), _c(time)) / F.lit(3600.0)
+    """Fractional hours from an epoch time to ``as_of``; negative when later."""
+    return age_seconds(time, as_of).cast("double") / F.lit(3600.0)
 
 
 def is_incomplete(fields: Iterable[str] = REQUIRED_FIELDS) -> Column:

@@ -458,8 +458,11 @@ def check_loaded_stories(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_loaded(stored)
 
 
-def gate_summary(spark: SparkSession, root: str, run_date=None) -> DataFrame:
-    """Pass/warn/fail counts per stage for one run date's three gates."""
+def gate_summary(spark: SparkSession, root: str, run_date=None, enforce: bool = False) -> DataFrame:
+    """Pass/warn/fail counts per stage for one run date's three gates.
+
+    With ``enforce``, failed checks raise :class:`~storylens.operators.quality.GateFailed`, which names them.
+    """
     landed, stored = _tables(spark, root, "landed_items", "stored_stories")
     day = _run_date(landed, run_date)
     stages = {
@@ -471,7 +474,10 @@ def gate_summary(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     rows = []
     for name, build in stages.items():
         rows.extend(quality.run_stage(spark, name, build))
-    return quality.summarize(spark.createDataFrame(rows, QUALITY_REPORT))
+    report = spark.createDataFrame(rows, QUALITY_REPORT)
+    if enforce:
+        quality.enforce(report)
+    return quality.summarize(report)
 
 
 # --- load -----------------------------------------------------------------------------------
@@ -686,7 +692,10 @@ def daily_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
         spark, root, "feed_pulls", "item_store", "landed_items", "stored_stories", "daily_stats")
     day = run_date or latest_pull_date(pulls)
     wh = _warehouse(spark, stored, stats, "daily-run", mirror=True)
-    daily_plan.daily_run(spark, wh, pulls, items, landed, day)
+    result = daily_plan.daily_run(spark, wh, pulls, items, landed, day)
+    for stage in daily_plan.run_summary(spark, result).collect():
+        log.info("%s checks: %d passed, %d warned, %d failed", stage["stage"], stage["passed"], stage["warned"],
+                 stage["failed"])
     return wh.stories(spark)
 
 

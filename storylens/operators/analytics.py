@@ -150,6 +150,7 @@ def newcomers_by_date(stories: DataFrame) -> DataFrame:
 def author_return_rate(stories: DataFrame, weeks: int = 4) -> DataFrame:
     """Per ISO posting week: authors, those posting again within ``weeks`` weeks, and the share.
 
+    The share is NULL for weeks that so many full weeks do not follow yet.
     Activity is first reduced to one row per (author, week), partially
     combined, so the window that finds each author's next active week sees
     at most one row per week even for the most prolific author.
@@ -164,7 +165,10 @@ def author_return_rate(stories: DataFrame, weeks: int = 4) -> DataFrame:
             & (F.datediff("next_week", "week_start") <= 7 * weeks))
     per_week = gaps.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("authors"), F.count_if(back).alias("returning"))
-    return per_week.withColumn("return_rate", F.col("returning") / F.col("authors"))
+    # One row per week.
+    newest = F.max("week_start").over(Window.partitionBy())
+    known = F.datediff(newest, "week_start") > 7 * weeks
+    return per_week.withColumn("return_rate", F.when(known, F.col("returning") / F.col("authors")))
 
 
 def domain_score_lift(stories: DataFrame, min_stories: int = 20) -> DataFrame:
@@ -462,8 +466,9 @@ WITH a AS (SELECT DISTINCT "by" AS author,
 g AS (SELECT *, lead(week_start) OVER (PARTITION BY author ORDER BY week_start) AS next_week FROM a)
 SELECT week_start, count(*) AS authors,
        count(*) FILTER (WHERE next_week IS NOT NULL AND next_week - week_start <= 28) AS returning,
-       CAST(count(*) FILTER (WHERE next_week IS NOT NULL AND next_week - week_start <= 28) AS DOUBLE)
-         / count(*) AS return_rate
+       CASE WHEN (SELECT max(week_start) FROM a) - week_start > 28 THEN
+         CAST(count(*) FILTER (WHERE next_week IS NOT NULL AND next_week - week_start <= 28) AS DOUBLE)
+         / count(*) END AS return_rate
 FROM g GROUP BY week_start
 """
 

@@ -70,8 +70,7 @@ def coverage_by_run(parsed: DataFrame, stored: DataFrame, stale_hours: int = 48)
     """
     run_start = F.col("run_date").cast("timestamp") + F.expr("INTERVAL 8 HOURS")
     next_day = F.date_add("run_date", 1).cast("timestamp")
-    stale = F.col("readable") & (
-        F.try_subtract(F.unix_seconds(run_start), F.col("time")) > F.lit(stale_hours * 3600))
+    stale = F.col("readable") & (C.age_seconds("time", run_start) > stale_hours * 3600)
     per_date = parsed.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("readable")).alias("readable"),

@@ -31,10 +31,12 @@ WRONG_TYPE = "wrong_type"
 
 # Closes the array that a payload is parsed in.
 _END_MARK = "end of payload"
+# Where that array holds the payload.
+_ITEM = "$[0]"
 
 
 def _field_path(name: str) -> str:
-    return f"$['{name}']"
+    return f"{_ITEM}['{name}']"
 
 
 def _field_type(variant: Column, name: str) -> Column:
@@ -62,23 +64,24 @@ def parse_payloads(landing: DataFrame, fields: Sequence[tuple[str, DataType]] =
     # the readability verdict once, instead of being inlined into every field
     # expression and into filters pushed down from later operators.
     # The parser stops after the first JSON value.  Inside an array that a mark
-    # closes, anything after the object breaks the array or moves the mark.
+    # closes, anything after the object breaks the array or moves the mark.  A
+    # payload that holds the mark itself gets one with its own digest, which
+    # no text can contain.
+    mark = F.when(F.col("payload").contains(_END_MARK), F.concat(F.lit(_END_MARK), F.sha2("payload", 256))).otherwise(
+        F.lit(_END_MARK))
     stage1 = _materialize(landing, carried, {
-        "_list": F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]'))),
-        "_obj": F.col("payload").rlike(_OBJECT_START)})
-    whole = ((F.try_variant_get("_list", "$[1]", "string") == _END_MARK)
-             & F.try_variant_get("_list", "$[2]", "variant").isNull())
-    stage1 = _materialize(stage1, [*carried, "_obj"], {
-        "_v": F.when(whole, F.try_variant_get("_list", "$[0]", "variant"))})
+        "_v": F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), mark, F.lit('"]'))),
+        "_mark": mark, "_obj": F.col("payload").rlike(_OBJECT_START)})
     v = F.col("_v")
+    whole = ((F.try_variant_get(v, "$[1]", "string") == F.col("_mark"))
+             & F.try_variant_get(v, "$[2]", "variant").isNull())
+    is_object = F.coalesce(whole & F.col("_obj"), F.lit(False))
     types_ok = F.lit(True)
     for name, dtype in fields:
         types_ok = types_ok & _type_ok(v, name, dtype)
-    readable = v.isNotNull() & F.col("_obj") & types_ok
     raw = {f"_{name}": F.try_variant_get(v, _field_path(name), dtype.simpleString())
            for name, dtype in fields}
-    stage2 = _materialize(stage1, carried, {
-        **raw, "readable": readable, "_object": v.isNotNull() & F.col("_obj")})
+    stage2 = _materialize(stage1, carried, {**raw, "readable": is_object & types_ok, "_object": is_object})
     values = [F.when(F.col("readable"), F.col(f"_{name}")).alias(name) for name, _ in fields]
     reason = (F.when(~F.col("_object"), F.lit(NOT_OBJECT))
               .when(~F.col("readable"), F.lit(WRONG_TYPE)))

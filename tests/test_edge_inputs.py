@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from storylens import jobs
 from storylens.functions import columns as C
-from storylens.operators import ingest
+from storylens.operators import ingest, quality
 from storylens.sources import landing, storage
 from tests.helpers import landing_rows
 
@@ -22,10 +24,10 @@ def test_a_payload_is_one_whole_json_object(spark):
     assert {r["payload"]: r["id"] for r in rows if r["readable"]} == {'{"id":7,"id":8}': 8, ' {"id":9} ': 9}
 
 
-def test_the_smallest_time_gives_null(spark):
+def test_the_smallest_time_is_no_posting_time_but_has_an_age(spark):
     row = spark.createDataFrame([(SMALLEST,)], "time long").select(
         C.posted_at("time"), C.age_hours("time", F.lit(dt.datetime(2024, 1, 1)))).first()
-    assert tuple(row) == (None, None)
+    assert row[0] is None and row[1] > 2e15
 
 
 def test_an_item_without_a_type_is_not_missing(spark):
@@ -54,3 +56,26 @@ def test_streamed_stories_with_long_text_are_loaded_from_their_first_arrival(spa
     loaded = {r["id"]: (r["score"], len(r["domain"])) for r in storage.read_stories_table(spark, stories).collect()}
     assert loaded == {1: (1, 308), 2: (None, 308)}
     assert spark.read.parquet(str(tmp_path / "aside")).count() == 1
+
+
+def test_text_after_an_object_is_unreadable_even_with_the_end_mark(spark):
+    """Made-up payloads that close the array in which they are parsed."""
+    payloads = ['{"id":1},"end of payload"] ', '{"id":1},"end of payload"', '{"id":1}, {"id":2}',
+                '{"id":1,"title":"end of payload"}', ' {"id":1} ']
+    rows = landing.read_landing(landing_rows(spark, payloads)).orderBy("landed_at").collect()
+    assert [r["readable"] for r in rows] == [False, False, False, True, True]
+
+
+def test_extreme_times_have_an_age(spark):
+    as_of = F.lit("2024-01-01 00:00:00").cast("timestamp")
+    times = spark.createDataFrame([(-2 ** 63,), (2 ** 63 - 1,), (1704063600,)], "time long")
+    ages = [r[0] for r in times.select(C.age_hours("time", as_of)).collect()]
+    assert ages[0] > 2e15 and ages[1] < -2e15 and ages[2] == 1.0
+    old = landing_rows(spark, [{"id": 1, "time": -2 ** 63, "title": "t", "by": "b", "score": 1}])
+    report = quality.check_raw(landing.read_landing(old), dt.datetime(2024, 1, 8, tzinfo=dt.timezone.utc)).collect()
+    assert {r["check"]: r["status"] for r in report}["raw_fresh"] == "WARN"
+
+
+def test_failed_gates_are_named(spark, sf001):
+    with pytest.raises(quality.GateFailed, match="raw.raw_min_rows"):
+        jobs.gate_summary(spark, sf001, enforce=True)
