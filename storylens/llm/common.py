@@ -76,3 +76,19 @@ def bounded_sample(rows: DataFrame, label: str, key: str, most: int) -> list[Row
     for row in sorted(found, key=lambda r: (r["_spot"], str(r[key]))):
         taken.setdefault(row[label], []).append(row)
     return [row for label_rows in taken.values() for row in label_rows[:most]]
+
+
+def sampled_texts(docs: DataFrame, labels: DataFrame, stratum: str, most: int) -> list[Row]:
+    """``labels`` with the ``text`` of their documents, for at most ``most`` documents per value of ``stratum``.
+
+    Ids are drawn from the narrow ``labels`` first.  Their number is bounded, so the documents are then found
+    by a broadcast of the ids: no text is shuffled, and only the sample's texts leave the executors.
+    """
+    drawn = bounded_sample(labels, stratum, "doc_id", most)
+    if not drawn:
+        return []
+    ids = docs.sparkSession.createDataFrame(
+        [(r["doc_id"], i) for i, r in enumerate(drawn)], "doc_id long, place int")
+    found = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").collect()
+    return [Row(**{**drawn[r["place"]].asDict(), "text": r["text"]})
+            for r in sorted(found, key=lambda r: r["place"])]

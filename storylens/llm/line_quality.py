@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storylens.llm.common import bounded_sample, packed, with_new
+from storylens.llm.common import packed, sampled_texts, with_new
 
 SYMBOLS = "#*$%&|<>"
 # Lines of a training document that form one sequence.
@@ -151,9 +151,9 @@ def _curve(shares: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def fit_sample(labelled: DataFrame, documents: int = 1500) -> Model | None:
-    """Fit on up to ``documents`` rows of each label from ``(doc_id, text, quality)``; None without labels."""
-    rows = bounded_sample(labelled.select("doc_id", "text", "quality"), "quality", "doc_id", documents)
+def fit_sample(docs: DataFrame, labels: DataFrame, documents: int = 1500) -> Model | None:
+    """Fit on up to ``documents`` texts of ``docs`` per value of ``quality`` in ``labels``; None without labels."""
+    rows = sampled_texts(docs, labels.select("doc_id", "quality"), "quality", documents)
     return fit([r["text"] for r in rows], [r["quality"] for r in rows]) if rows else None
 
 

@@ -61,7 +61,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_table(spark, root, "labels").where(~held_out & F.col("quality").isNotNull())
-    model = line_quality.fit_sample(docs.join(labels.select("doc_id", "quality"), "doc_id"))
+    model = line_quality.fit_sample(docs, labels)
     return line_quality.score(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
@@ -70,8 +70,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the probability of each kind of abuse and whether it is toxic."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
-    labels = read_table(spark, root, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic")
-    chain = toxicity.fit_sample(docs.join(labels, "doc_id"))
+    chain = toxicity.fit_sample(docs, read_table(spark, root, "labels"))
     return toxicity.classify(docs, chain).select("doc_id", *toxicity.CHAIN, "is_toxic")
 
 

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storylens.llm.common import bounded_sample, packed, with_new
+from storylens.llm.common import packed, sampled_texts, with_new
 
 KINDS = ["kind_1", "kind_2"]
 CHAIN = [*KINDS, "toxic"]
@@ -76,7 +76,7 @@ class Chain:
         return out
 
 
-def vocabulary(texts: list[str | None], toxic: np.ndarray, words: int, least: int = 5) -> list[str]:
+def vocabulary(texts: list[str | None], toxic: np.ndarray, words: int, least: int = 3) -> list[str]:
     """The words whose presence tells toxic documents and others apart best, for their frequency."""
     counts = [Counter(), Counter()]
     for text, label in zip(texts, toxic):
@@ -113,9 +113,14 @@ def kinds(held: list[set[str]], toxic: np.ndarray, most: int = 60, least: int =
     return out
 
 
-def fit(texts: list[str | None], labels: dict[str, np.ndarray], words: int = 400, folds: int = 5) -> Chain:
-    """Fit the chain in the order of ``labels``; the last category picks the words."""
-    chain = Chain({w: i for i, w in enumerate(vocabulary(texts, list(labels.values())[-1], words))})
+def fit(texts: list[str | None], labels: dict[str, np.ndarray], languages: list[str], words: int = 200,
+        folds: int = 5) -> Chain:
+    """Fit the chain in the order of ``labels``; the last category picks ``words`` words per language."""
+    toxic, chosen = list(labels.values())[-1], set()
+    for language in set(languages):
+        at = [i for i, own in enumerate(languages) if own == language]
+        chosen.update(vocabulary([texts[i] for i in at], toxic[at], words))
+    chain = Chain({w: i for i, w in enumerate(sorted(chosen))})
     x = chain.features(texts)
     fold = np.arange(len(texts)) % folds
     for category, y in labels.items():
@@ -128,13 +133,17 @@ def fit(texts: list[str | None], labels: dict[str, np.ndarray], words: int = 400
     return chain
 
 
-def fit_sample(labelled: DataFrame, documents: int = 2000) -> Chain | None:
-    """Fit on up to ``documents`` rows of each label from ``(doc_id, text, toxic)``; None without labels.
+def fit_sample(docs: DataFrame, labels: DataFrame, documents: int = 400) -> Chain | None:
+    """Fit on up to ``documents`` texts of ``docs`` per language and value of ``toxic`` in ``labels``.
 
-    A column ``lang`` tells the languages apart; without it all documents count as one.
+    A column ``lang`` of ``docs`` tells the languages apart, so that small ones count as well; without it all
+    documents are of one.  None without labels.
     """
-    lang = F.col("lang") if "lang" in labelled.columns else F.lit(None).cast("string")
-    rows = bounded_sample(labelled.select("doc_id", "text", "toxic", lang.alias("lang")), "toxic", "doc_id", documents)
+    labelled = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
+    labelled = docs.select("doc_id", lang.alias("lang")).join(labelled, "doc_id").withColumn(
+        "stratum", F.concat_ws(" ", F.col("toxic").cast("string"), "lang"))
+    rows = sampled_texts(docs, labelled, "stratum", documents)
     if not rows:
         return None
     rows.sort(key=lambda r: r["_spot"])
@@ -144,10 +153,10 @@ def fit_sample(labelled: DataFrame, documents: int = 2000) -> Chain | None:
     for language in {r["lang"] for r in rows}:
         at = [i for i, r in enumerate(rows) if r["lang"] == language]
         found[at] = kinds([held[i] for i in at], toxic[at])
-    return fit(texts, dict(zip(KINDS, found.T)) | {"toxic": toxic})
+    return fit(texts, dict(zip(KINDS, found.T)) | {"toxic": toxic}, [r["lang"] for r in rows])
 
 
-def classify(docs: DataFrame, chain: Chain | None, threshold: float = 0.35) -> DataFrame:
+def classify(docs: DataFrame, chain: Chain | None, threshold: float = 0.3) -> DataFrame:
     """``docs`` with a probability per category of ``CHAIN`` and ``is_toxic``; 0 without a model."""
     @F.pandas_udf(", ".join(f"{c} double" for c in CHAIN))
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
