@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storylens.llm.common import bounded_sample, packed, with_new
@@ -31,11 +31,19 @@ def letters(text: str) -> str:
     return OTHERS.sub(" ", text.lower())
 
 
+def excerpt(text: Column, characters: int, parts: int = 5) -> Column:
+    """A whole text, or of a longer one ``parts`` pieces spread evenly from its first to its last character."""
+    size = characters // parts
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda i: F.substr(
+        text, (1 + F.floor(i * (F.length(text) - size) / (parts - 1))).cast("int"), F.lit(size)))
+    return F.when(F.length(text) > characters, F.array_join(pieces, " ")).otherwise(text)
+
+
 def fit(labelled: DataFrame, documents: int = 200, characters: int = 1500) -> dict[str, bytes]:
     """Dictionaries from ``(doc_id, text, lang)`` rows: up to ``documents`` texts a language, up to
-    ``characters`` of each."""
+    ``characters`` of each, from all parts of it."""
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
-        "doc_id", "lang", F.substring("text", 1, characters).alias("text"))
+        "doc_id", "lang", excerpt(F.col("text"), characters).alias("text"))
     texts: dict[str, list[str]] = {}
     for row in bounded_sample(rows, "lang", "doc_id", documents):
         texts.setdefault(row["lang"], []).append(letters(row["text"]))
