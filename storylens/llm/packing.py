@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -41,8 +43,12 @@ class Encoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
+        # The same vocabulary for words that need neither be normalised nor split, which is most of the work.
+        self.bare = Tokenizer.from_file(path)
+        self.bare.normalizer = normalizers.Sequence([])
+        self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
         self.words = re.compile(r"[^ \t-\r]+").findall
 
@@ -51,21 +57,27 @@ class Encoder:
         # The tokenizer ignores case; only these two could come out otherwise.
         if "\u03a3" not in text and "<|" not in text:
             text = text.lower()
-        words = self.words(text)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        new = {w for w in set(words) if w not in known}
-        if new:
-            self.learn(new)
-        return b"".join([known[w] for w in words])
+        # Python also splits at four control characters that are part of a word for the tokenizer.
+        words = self.words(text) if any(map(text.__contains__, "\x1c\x1d\x1e\x1f")) else text.split()
+        found = list(map(self.known.get, words))
+        if None in found:
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+                self.learn(set(words))
+            else:
+                self.learn({w for w, ids in zip(words, found) if ids is None})
+            found = map(self.known.__getitem__, words)
+        return b"".join(found)
 
     def learn(self, words: set[str]) -> None:
         """Encode new words; a full stop or comma after a letter is a token of its own."""
-        ended = {w for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
-        plain = [w for w in words - ended | {w[:-1] for w in ended} | {".", ","} if w not in self.known]
-        for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        # In lower case, as the tokenizer sees them: a capital can turn into a letter and a mark.
+        ended = {w for w in words if w[-1] in ".," and w.lower()[-2:-1].isalpha()}
+        plain = {w for w in words - ended | {w[:-1] for w in ended} | {".", ","} if w not in self.known}
+        letters = {w for w in plain if w.isalpha() and w.islower() and is_normalized("NFC", w)}
+        for tokenizer, part in ((self.bare, list(letters)), (self.tokenizer, list(plain - letters))):
+            for word, encoding in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = array("I", encoding.ids).tobytes()
         for word in ended:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
 
