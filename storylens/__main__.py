@@ -9,8 +9,8 @@
 
 With ``--keep`` the daily run works on the tables in that folder and leaves its result there.  It prints
 the checks of each stage and the rows loaded, and ends with status 1 when it was stopped.  The purge likewise
-removes deleted items from the tables in that folder.  With ``--enforce`` the summary of the checks ends
-with an error that names the failed ones.
+removes deleted items from the tables in that folder.  With ``--enforce`` the summary of the checks and the
+history of runs end with an error that names the failed checks.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-date", type=dt.date.fromisoformat, help="with --keep: the date to run")
     parser.add_argument("--as-of", type=dt.datetime.fromisoformat,
                         help="with --keep: the time that ages are measured from")
-    parser.add_argument("--enforce", action="store_true", help="gate_summary: fail when a check failed")
+    parser.add_argument("--enforce", action="store_true", help="gate_summary, daily_run_history: fail when a check failed")
     args = parser.parse_args(argv)
     registry = available()
     if args.list or not args.job:
@@ -88,8 +88,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing root; see --list")
     if args.keep and args.job not in ("daily_run", "purge_deleted_items"):
         parser.error("--keep goes with daily_run and purge_deleted_items only")
-    if args.enforce and args.job != "gate_summary":
-        parser.error("--enforce goes with gate_summary only")
+    if args.enforce and args.job not in ("gate_summary", "daily_run_history"):
+        parser.error("--enforce goes with gate_summary and daily_run_history only")
     spark = session.build_session(master=args.master)
     if args.keep and args.job == "purge_deleted_items":
         return purge_kept(spark, args.root, args.keep)

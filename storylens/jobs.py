@@ -659,9 +659,11 @@ def daily_ingest(spark: SparkSession, root: str, run_date=None) -> DataFrame:
 def ingest_all_dates(spark: SparkSession, root: str) -> DataFrame:
     """Every pull date's landing built in one pass and written as JSON per run date."""
     pulls, items, landed = _tables(spark, root, "feed_pulls", "item_store", "landed_items")
-    rows = ingest_plan.ingest_all_dates(pulls, items, landed)
     out = session.new_work_dir(spark, "landing")
-    landing_src.write_landing_json(rows, out)
+    # Looked up once: the landing and the result both read the written rows.
+    ingest_plan.ingest_all_dates(pulls, items, landed).write.parquet(f"{out}/fetched")
+    rows = spark.read.parquet(f"{out}/fetched")
+    landing_src.write_landing_json(rows, f"{out}/json")
     return rows
 
 
@@ -707,6 +709,20 @@ def backfill_runs(spark: SparkSession, root: str) -> DataFrame:
     return wh.stories(spark)
 
 
+def daily_run_history(spark: SparkSession, root: str, enforce: bool = False) -> DataFrame:
+    """Run every day in order on copies of the tables; return where each stopped and what it loaded.
+
+    With ``enforce``, stopped runs raise :class:`~storylens.operators.quality.GateFailed`, which names them
+    and their failed checks.
+    """
+    pulls, items, landed, stored, stats = _tables(
+        spark, root, "feed_pulls", "item_store", "landed_items", "stored_stories", "daily_stats")
+    runs = daily_plan.run_every_day(spark, _warehouse(spark, stored, stats, "run-history"), pulls, items, landed)
+    if enforce:
+        daily_plan.require_completed(runs)
+    return runs.drop("completed")
+
+
 def purge_deleted_items(spark: SparkSession, root: str) -> DataFrame:
     """Remove deleted items from copies of the landing, stories and statistics; return the landing left."""
     items, landed, stored, stats = _tables(spark, root, "item_store", "landed_items", "stored_stories",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from storylens.schemas import DAILY_STATS_COLUMNS, PROCESSED, STORY, STORY_COLUMNS
+from storylens.schemas import DAILY_STATS, DAILY_STATS_COLUMNS, PROCESSED, STORY, STORY_COLUMNS
 from storylens.session import path_exists
 
 LOAD_DATE = "load_run_date"
@@ -136,8 +136,8 @@ def create_daily_stats_table(stats: DataFrame, path: str) -> None:
 
 
 def read_daily_stats_table(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*DAILY_STATS_COLUMNS)
+    # The schema is given, since a new table holds no file to take it from.
+    return spark.read.schema(DAILY_STATS).parquet(path).select(*DAILY_STATS_COLUMNS)
 
 
 def upsert_daily_stats(spark: SparkSession, updates: DataFrame, path: str,

@@ -25,7 +25,8 @@ def duck_sf01(data_root):
 
 
 @pytest.mark.parametrize("job,sql", [(jobs.daily_run, daily.DAILY_RUN_SQL),
-                                     (jobs.backfill_runs, daily.BACKFILL_RUNS_SQL)],
-                         ids=["daily_run", "backfill_runs"])
+                                     (jobs.backfill_runs, daily.BACKFILL_RUNS_SQL),
+                                     (jobs.daily_run_history, daily.DAILY_RUN_HISTORY_SQL)],
+                         ids=["daily_run", "backfill_runs", "daily_run_history"])
 def test_composed_job_matches_sql(spark, data_root, duck_sf01, job, sql):
     assert_matches_sql(job(spark, os.path.join(data_root, "sf0.1")), duck_sf01, sql)
