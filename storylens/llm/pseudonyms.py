@@ -1,7 +1,7 @@
 """Replace personal numbers, dates, addresses and secrets by keyed pseudonyms of the same format.
 
-Every value found is checked first: card numbers by their check digit, IP addresses by range, dates by
-the calendar.  Then it is permuted within its own format by an alternating Feistel network, so a card
+Every value found is checked first: card and bank account numbers by their check digits, IP addresses and
+social security numbers by range, dates by the calendar.  Then it is permuted within its own format by an alternating Feistel network, so a card
 number stays a valid card number and a date a date of the same century.  The permutation depends only
 on the value and the key: equal values get equal pseudonyms in all documents, however they are
 punctuated, different values stay different, and whoever has the key can reverse it.
@@ -25,9 +25,18 @@ COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}
 # What may hold personal data.  Each starts only where no earlier character could belong to it, which
 # keeps matching linear on long texts.
 PATTERNS = {
+    # The name before a password stays.  A password without a digit counts only in quotes, since prose may follow.
+    "password": r"(?i:password|passwd|pwd)[\"']?[ ]?[=:][ ]?(?:[\"'][^\s\"']{4,}|(?=[^\s\"',;()\d]*+\d)[^\s\"',;()]{4,})",
+    "access key": r"(?<![\p{L}\p{N}])(?:AKIA|ASIA|AIza|gh[opsu]_|sk_live_)[A-Za-z0-9_-]{16,}",
+    "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}"
+               r"|[ ][A-Z0-9]{4}(?:[ ](?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?:[ ]\d{1,3})?)(?![\p{L}\p{N}])",
+    "social security": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}]|-\d)",
+    "ipv6": r"(?<![\p{L}\p{N}:.])(?=[0-9A-Fa-f]{0,3}\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+            r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\p{N}:])",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "ip": r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "date": r"(?<![\p{L}\p{N}])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.-]\d{2}[/.-]\d{4})(?!\d)",
+    "date": r"(?<![\p{L}\p{N}])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.-]\d{2}[/.-]\d{4}"
+            r"|[1-9]\d?/[1-9]\d?/\d{4}|[1-9]\d?\.[1-9]\d?\.\d{4})(?!\d)",
     "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\p{L}\p{N}])",
     # Numbers with a country code, then German and British, French, and Spanish ones without.
@@ -46,6 +55,9 @@ ANY = "|".join(PATTERNS.values())
 CENTURY = {True: (487, 75), False: (397, 92)}
 
 HEX = "0123456789abcdef"
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ALPHABETS = (HEX[:10], CAPITALS.lower(), CAPITALS)
+HEX_ALPHABETS = (HEX[:10], HEX[10:], HEX[10:].upper())
 
 
 def _let(value: Column, use) -> Column:
@@ -136,8 +148,7 @@ def _ip(found: Column, key: str, reverse: bool) -> Column:
 def _date(found: Column, key: str, reverse: bool) -> Column:
     """Day, month and year keep their order and separators; the century stays.
 
-    A date with slashes is month-first only if it cannot be day-first.  It is permuted until that holds again,
-    so that it can be reversed.
+    A date with slashes is month-first only if it cannot be day-first.
     """
     def permuted(day: Column) -> Column:
         century = F.floor(F.year(day) / 100).cast("int")
@@ -156,10 +167,19 @@ def _date(found: Column, key: str, reverse: bool) -> Column:
         shape = "^" + form.translate(str.maketrans({"y": r"\d", "M": r"\d", "d": r"\d", ".": r"\."})) + "$"
         day = F.to_date(F.try_to_timestamp(F.when(found.rlike(shape), found), F.lit(form)))
         results.append(F.date_format(permuted(day), form))
-    late = F.to_date(F.try_to_timestamp(F.when(found.rlike(r"^\d\d/(1[3-9]|[23]\d)/"), found), F.lit("MM/dd/yyyy")))
-    again = F.aggregate(F.sequence(F.lit(1), F.lit(60)), permuted(late),
-                        lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(permuted(d)))
-    return F.coalesce(*results, F.date_format(F.when(late.isNotNull(), again), "MM/dd/yyyy"), found)
+    # In these forms not every date can be written, so that a date is permuted until one comes out that can.
+    short = lambda d: (F.dayofmonth(d) < 10) | (F.month(d) < 10)
+    late = lambda d: F.dayofmonth(d) > 12
+    for shape, form, fits in (
+            (r"^\d\d/(1[3-9]|[23]\d)/", "MM/dd/yyyy", late),
+            (r"^(\d/\d\d?|\d\d/\d)/", "d/M/yyyy", short),
+            (r"^(\d\.\d\d?|\d\d\.\d)\.", "d.M.yyyy", short),
+            (r"^\d/(1[3-9]|[23]\d)/", "M/d/yyyy", lambda d: late(d) & (F.month(d) < 10))):
+        day = F.to_date(F.try_to_timestamp(F.when(found.rlike(shape), found), F.lit(form)))
+        again = F.aggregate(F.sequence(F.lit(1), F.lit(200)), permuted(day),
+                            lambda d, _: F.when(fits(d), d).otherwise(permuted(d)))
+        results.append(F.date_format(F.when(day.isNotNull(), again), form))
+    return F.coalesce(*results, found)
 
 
 def _characters(found: Column, key: str, reverse: bool, alphabets: tuple[str, ...]) -> Column:
@@ -185,22 +205,62 @@ def _characters(found: Column, key: str, reverse: bool, alphabets: tuple[str, ..
 def _email(found: Column, key: str, reverse: bool) -> Column:
     """The part before the @ changes, the mail domain stays."""
     name = F.substring_index(found, "@", 1)
-    alphabets = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    return F.concat(_characters(name, f"{key}|email", reverse, alphabets), F.lit("@"),
+    return F.concat(_characters(name, f"{key}|email", reverse, ALPHABETS), F.lit("@"),
                     F.substring_index(found, "@", -1))
 
 
+def _after(start: str, found: Column, key: str, reverse: bool, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
+    """What matches ``start`` at the beginning stays, the characters after it change."""
+    kept = F.regexp_extract(found, f"^(?:{start})", 0)
+    rest = F.substring(found, F.length(kept) + 1, F.length(found))
+    return F.concat(kept, _characters(rest, key, reverse, alphabets))
+
+
+def _social_security(found: Column, key: str, reverse: bool) -> Column:
+    """Area 001 to 899 without 666, group 01 to 99, serial 0001 to 9999; anything else is no such number."""
+    area, group, serial = [F.get(F.split(found, "-"), F.lit(i)).cast("int") for i in range(3)]
+    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    new = permute(F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1),
+                  F.array(F.lit(898), F.lit(99), F.lit(9999)), f"{key}|social security", reverse)
+    text = _let(new, lambda n: F.format_string(
+        "%03d-%02d-%04d", n[0] + F.when(n[0] >= 665, 2).otherwise(1), n[1] + 1, n[2] + 1))
+    return F.when(valid, text).otherwise(found)
+
+
+def _remainder(account: Column) -> Column:
+    """An account number modulo 97, letters read as 10 to 35; 1 for a valid one whose first four are put last."""
+    value = lambda c: F.instr(F.lit(HEX[:10] + CAPITALS), c) - 1
+    return F.aggregate(F.split(account, ""), F.lit(0), lambda total, c: (
+        total * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97)
+
+
+def _account(found: Column, key: str, reverse: bool) -> Column:
+    """The country stays and the check digits are made anew; letters and digits keep their places."""
+    plain = F.replace(found, F.lit(" "), F.lit(""))
+    country, body = F.left(plain, F.lit(2)), F.substring(plain, F.lit(5), F.length(plain))
+    valid = _remainder(F.concat(body, F.left(plain, F.lit(4)))) == 1
+    new = _let(_characters(body, f"{key}|account", reverse, ALPHABETS), lambda b: F.concat(
+        country, F.lpad((98 - _remainder(F.concat(b, country, F.lit("00")))).cast("string"), 2, "0"), b))
+    spaced = F.rtrim(F.regexp_replace(new, "(.{4})", "$1 "))
+    return F.when(valid, F.when(F.contains(found, F.lit(" ")), spaced).otherwise(new)).otherwise(found)
+
+
 def pseudonym(found: Column, key: str, reverse: bool = False) -> Column:
     """The pseudonym of one matched value; the value itself when it fails its check."""
     whole = lambda kind: found.rlike(f"^(?:{PATTERNS[kind]})$")
-    return (F.when(whole("email"), _email(found, key, reverse))
+    return (F.when(whole("password"), _after(r"\w+[\"']?[ ]?[=:][ ]?[\"']?", found, f"{key}|password", reverse))
+            .when(whole("access key"), _after(r"AKIA|ASIA|AIza|gh[opsu]_|sk_live_", found, f"{key}|access", reverse))
+            .when(whole("account"), _account(found, key, reverse))
+            .when(whole("social security"), _social_security(found, key, reverse))
+            .when(whole("ipv6"), _after("[^:]+", found, f"{key}|ipv6", reverse, HEX_ALPHABETS))
+            .when(whole("email"), _email(found, key, reverse))
             .when(whole("ip"), _ip(found, key, reverse))
             .when(whole("date"), _date(found, key, reverse))
             .when(whole("phone"), _phone(found, key, reverse))
             .when(whole("card"), _card(found, key, reverse))
             .when(whole("local phone"), _local_phone(found, key, reverse))
             # With capitals, digits stay digits and letters keep their case.
-            .when(found.rlike("[A-F]"), _characters(found, f"{key}|secret", reverse, (HEX[:10], HEX[10:], "ABCDEF")))
+            .when(found.rlike("[A-F]"), _characters(found, f"{key}|secret", reverse, HEX_ALPHABETS))
             .otherwise(_characters(found, f"{key}|secret", reverse, (HEX,))))
 
 
@@ -209,8 +269,8 @@ def pseudonymise(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
 
     ``reverse`` undoes it with the same key.
     """
-    # All values hold a digit or an @, which most texts rule out quickly.
-    likely = F.col("text").rlike("[@0-9]") & F.col("text").rlike(ANY)
+    # All values hold a digit or an @ or name a password, which most texts rule out quickly.
+    likely = F.col("text").rlike("[@0-9]|(?i:passw|pwd)") & F.col("text").rlike(ANY)
     rows = docs.select(packed(docs, "text").alias("doc"), "text", likely.alias("any"))
     # The text between the values, and the values: both in order, one more of the former.
     cut = rows.select("doc", "text",
