@@ -3,10 +3,15 @@
 Each stage takes ``(spark, docs, root)`` and works on everything its predecessor kept.  ``run`` writes
 each stage's result as Parquet under the session's shared checkpoint folder and reads it back for the
 next, so a stage that fails never repeats the ones before it.
+
+The pseudonyms depend on the session setting ``spark.storylens.pseudonymSecret``.  Set it to get the same ones
+in every session, or to reverse them later.  Where it is unset, a random secret is drawn for the session.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from storylens.llm import packing, pseudonyms, quality_rules, queries, simhash_d
 from storylens.llm.common import word_count
 from storylens.tables import read_table
 
+KEY_SETTING = "spark.storylens.pseudonymSecret"
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -28,9 +34,16 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return simhash_dedup.drop_near_duplicates(docs, shingle=4, max_bits=4).select(*COLUMNS)
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's secret for pseudonyms; drawn now if none is set."""
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
 def hide_personal_values(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal values in the texts by pseudonyms of the same format."""
-    return pseudonyms.pseudonymise(docs, queries.SAMPLE_KEY).select(*COLUMNS)
+    return pseudonyms.pseudonymise(docs, pseudonym_key(spark)).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
